@@ -1,24 +1,25 @@
-"""Ordered per-key history sums that stay parallel for hot keys.
-
-Many rules ask, for each row, for a sum (or maximum) over the same key's
-earlier rows, possibly only those within a look-back such as 30 or 90 days.
-A window partitioned by the key alone sends a hot key (one customer may hold a
-third of all payments) to a single task, and a sliding range frame
-re-aggregates the whole frame for every row.
-
-``prefix_before`` avoids both:
-
-* rows are partitioned by ``(key, time bucket)``; each bucket computes a local
-  running value, and the running value of all earlier buckets is added from a
-  small per-bucket summary (prefix sums composed from partial sums), so a hot
-  key is spread over as many tasks as it has buckets;
-* a look-back ``[t - L, t)`` is the difference of two prefix values: the
-  prefix at the row itself minus the prefix at a probe placed at ``t - L``.
-  Probes are ordered before real rows of the same instant, so a row exactly
-  ``L`` old still counts.
-
-All arithmetic is exact for decimal inputs; every step is a built-in window,
-aggregate or equi-join.
+"""Ordered per-key computations that stay parallel for hot keys.
+
+Many rules ask, for each row, for a sum over the same key's rows in a time
+range such as "strictly earlier, within 90 days" or "the last hour up to and
+including now". A window partitioned by the key alone sends a hot key (one
+customer may hold a third of all payments) to a single task, and a sliding
+range frame re-aggregates the whole frame for every row.
+
+The helpers here avoid both:
+
+* **Bucketed prefix sums.** Rows are partitioned by ``(key, time bucket)``;
+  each bucket computes a local running sum and the running sum of all earlier
+  buckets is added from a small per-bucket summary, so a hot key is spread
+  over as many tasks as it has buckets.
+* **Probes.** A range ``[t - L, t]`` is the difference of two prefix values
+  taken at probe rows placed at its ends. A probe sorts before (``excl`` upper
+  or ``incl`` lower bound) or after the real rows of its instant, which makes
+  inclusive and exclusive bounds exact.
+* **Bucketed as-of and next-row lookups** carry the last (or first) row of
+  neighbouring buckets through a per-bucket summary in the same way.
+
+Every step is a built-in window, aggregate or equi-join; decimal sums stay exact.
 """
 
 from __future__ import annotations
@@ -27,66 +28,157 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _MICROS = 1_000_000
+SELF = "self"
 
 
-def prefix_before(rows: DataFrame, keys: list[str], ts: str, tiebreak: str,
-                  sums: dict[str, Column] | None = None, maxes: dict[str, Column] | None = None,
-                  lookback_seconds: int | None = None, bucket_seconds: int = 86_400) -> DataFrame:
-    """Add, per row, sums/maxima of contributions of the same key's strictly earlier rows.
+def _bucketed_running(parts: DataFrame, keys: list[str], order: list[Column], sums: list[str],
+                      maxes: list[str] = (), bucket: str = "_b") -> DataFrame:
+    """Exclusive running sums/maxima in key order, composed from per-bucket partial results."""
+    local = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.repartition(*keys, bucket)
+    for n in sums:
+        parts = parts.withColumn(f"_ls_{n}", F.sum(f"_c_{n}").over(local))
+    for n in maxes:
+        parts = parts.withColumn(f"_lm_{n}", F.max(f"_c_{n}").over(local))
+    per_bucket = parts.groupBy(*keys, bucket).agg(*[F.sum(f"_c_{n}").alias(f"_bs_{n}") for n in sums],
+                                                  *[F.max(f"_c_{n}").alias(f"_bm_{n}") for n in maxes])
+    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(*keys, bucket,
+                                *[F.sum(f"_bs_{n}").over(earlier).alias(f"_os_{n}") for n in sums],
+                                *[F.max(f"_bm_{n}").over(earlier).alias(f"_om_{n}") for n in maxes])
+    joined = parts.join(offsets, [*keys, bucket], "left")
+    for n in sums:
+        joined = joined.withColumn(f"_p_{n}", F.coalesce(F.col(f"_os_{n}"), F.lit(0))
+                                   + F.coalesce(F.col(f"_ls_{n}"), F.lit(0)))
+    for n in maxes:
+        joined = joined.withColumn(f"_p_{n}", F.greatest(F.col(f"_om_{n}"), F.col(f"_lm_{n}")))
+    return joined
+
+
+def range_sums(rows: DataFrame, keys: list[str], ts: str, tiebreak: str, sums: dict[str, Column],
+               lower: tuple[int, str] | None = None, upper: tuple[int, str] | str = SELF,
+               bucket_seconds: int = 86_400, where: Column | None = None) -> DataFrame:
+    """Add, per row, sums of contributions of the same key's rows inside a time range.
 
     Rows are ordered by ``(ts, tiebreak)``; ``(keys, tiebreak)`` must identify a row.
-    ``sums`` maps an output name to the row's contribution (use 0 for rows that
-    do not count); ``maxes`` likewise with null for rows that do not count.
-    With ``lookback_seconds`` only earlier rows with ``ts >= row.ts - lookback``
-    count (sums only; a maximum over a look-back is taken as the running maximum
-    and the caller checks it against the bound, which is exact for maxima of
-    the timestamp itself).
+    ``upper`` is ``SELF`` (rows strictly before this one in that order) or
+    ``(offset_seconds, "incl" | "excl")`` meaning ``ts <= t + offset`` or ``ts < t + offset``.
+    ``lower`` is ``None`` (unbounded) or ``(offset_seconds, "incl" | "excl")`` meaning
+    ``ts >= t + offset`` or ``ts > t + offset`` (offsets are usually negative).
+    ``where`` limits which rows receive values (others get null); all rows contribute.
     """
-    sums = sums or {}
-    maxes = maxes or {}
-    names = list(sums) + list(maxes)
     t_us = F.unix_micros(F.col(ts))
     base = rows.select(*keys, F.col(tiebreak).alias("_tb"), t_us.alias("_t"),
-                       *[F.coalesce(c, F.lit(0)).alias(f"_s_{n}") for n, c in sums.items()],
-                       *[c.alias(f"_m_{n}") for n, c in maxes.items()])
-    real = base.withColumn("_probe", F.lit(0))
+                       *[F.coalesce(c, F.lit(0)).alias(f"_c_{n}") for n, c in sums.items()],
+                       (where if where is not None else F.lit(True)).alias("_want"))
+    real = base.select(*keys, "_tb", "_t", *[f"_c_{n}" for n in sums], F.lit(0).alias("_side"),
+                       F.lit("").alias("_role"))
+    wanted = base.where(F.col("_want"))
+    zero = {n: F.lit(0).cast(real.schema[f"_c_{n}"].dataType) for n in sums}
+
+    def probe(bound, role):
+        offset, kind = bound
+        side_upper = 1 if kind == "incl" else -1
+        side_lower = -1 if kind == "incl" else 1
+        side = side_upper if role == "hi" else side_lower
+        return wanted.select(*keys, "_tb", (F.col("_t") + offset * _MICROS).alias("_t"),
+                             *[zero[n].alias(f"_c_{n}") for n in sums], F.lit(side).alias("_side"),
+                             F.lit(role).alias("_role"))
+
     parts = real
-    if lookback_seconds is not None and sums:
-        probe = base.select(*keys, "_tb", (F.col("_t") - lookback_seconds * _MICROS).alias("_t"),
-                            *[F.lit(0).cast(real.schema[f"_s_{n}"].dataType).alias(f"_s_{n}") for n in sums],
-                            *[F.lit(None).cast(real.schema[f"_m_{n}"].dataType).alias(f"_m_{n}") for n in maxes],
-                            F.lit(1).alias("_probe"))
-        parts = real.unionByName(probe)
+    if upper != SELF:
+        parts = parts.unionByName(probe(upper, "hi"))
+    if lower is not None:
+        parts = parts.unionByName(probe(lower, "lo"))
     parts = parts.withColumn("_b", F.floor(F.col("_t") / (bucket_seconds * _MICROS)))
+    order = [F.col("_t"), F.col("_side"), F.col("_tb")]
+    done = _bucketed_running(parts, keys, order, list(sums))
+    at = done.select(*keys, "_tb", "_role", *[F.col(f"_p_{n}").alias(n) for n in sums])
 
-    # Probes sort before real rows of the same instant.
-    order = [F.col("_t"), F.desc("_probe"), F.col("_tb")]
-    local = Window.partitionBy(*keys, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.repartition(*keys, "_b")
-    for n in sums:
-        parts = parts.withColumn(f"_ls_{n}", F.sum(f"_s_{n}").over(local))
-    for n in maxes:
-        parts = parts.withColumn(f"_lm_{n}", F.max(f"_m_{n}").over(local))
-
-    per_bucket = parts.groupBy(*keys, "_b").agg(*[F.sum(f"_s_{n}").alias(f"_bs_{n}") for n in sums],
-                                                *[F.max(f"_m_{n}").alias(f"_bm_{n}") for n in maxes])
-    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(*keys, "_b",
-                                *[F.sum(f"_bs_{n}").over(earlier).alias(f"_os_{n}") for n in sums],
-                                *[F.max(f"_bm_{n}").over(earlier).alias(f"_om_{n}") for n in maxes])
-    joined = parts.join(offsets, [*keys, "_b"], "left")
-    values = ([(F.coalesce(F.col(f"_os_{n}"), F.lit(0)) + F.coalesce(F.col(f"_ls_{n}"), F.lit(0))).alias(n)
-               for n in sums]
-              + [F.greatest(F.col(f"_om_{n}"), F.col(f"_lm_{n}")).alias(n) for n in maxes])
-    at = joined.select(*keys, "_tb", "_probe", *values)
-
-    reals = at.where(F.col("_probe") == 0).drop("_probe")
-    if lookback_seconds is not None and sums:
-        probes = at.where(F.col("_probe") == 1).select(
-            *keys, "_tb", *[F.col(n).alias(f"_before_{n}") for n in sums])
-        reals = (reals.join(probes, [*keys, "_tb"], "left")
-                 .select(*keys, "_tb",
-                         *[(F.col(n) - F.coalesce(F.col(f"_before_{n}"), F.lit(0))).alias(n) for n in sums],
-                         *[F.col(n) for n in maxes]))
-    result = reals.withColumnRenamed("_tb", tiebreak)
+    hi_role = "" if upper == SELF else "hi"
+    hi = at.where(F.col("_role") == hi_role).drop("_role")
+    if lower is not None:
+        lo = at.where(F.col("_role") == "lo").select(*keys, "_tb", *[F.col(n).alias(f"_lo_{n}") for n in sums])
+        hi = hi.join(lo, [*keys, "_tb"], "left").select(
+            *keys, "_tb", *[(F.col(n) - F.coalesce(F.col(f"_lo_{n}"), F.lit(0))).alias(n) for n in sums])
+    if upper == SELF and where is not None:
+        hi = hi.join(wanted.select(*keys, "_tb"), [*keys, "_tb"], "left_semi")
+    result = hi.withColumnRenamed("_tb", tiebreak)
     return rows.join(result, [*keys, tiebreak], "left")
+
+
+def prefix_before(rows: DataFrame, keys: list[str], ts: str, tiebreak: str,
+                  sums: dict[str, Column] | None = None, maxes: dict[str, Column] | None = None,
+                  lookback_seconds: int | None = None, bucket_seconds: int = 86_400) -> DataFrame:
+    """Sums (or maxima) over the same key's strictly earlier rows, optionally within a look-back.
+
+    With ``lookback_seconds`` only earlier rows with ``ts >= t - lookback`` count.
+    Maxima take no look-back: callers compare the running maximum with the bound.
+    """
+    out = rows
+    if sums:
+        lower = (-lookback_seconds, "incl") if lookback_seconds is not None else None
+        out = range_sums(out, keys, ts, tiebreak, sums, lower=lower, upper=SELF, bucket_seconds=bucket_seconds)
+    if maxes:
+        t_us = F.unix_micros(F.col(ts))
+        parts = out.select(*keys, F.col(tiebreak).alias("_tb"), t_us.alias("_t"),
+                           *[c.alias(f"_c_{n}") for n, c in maxes.items()])
+        parts = parts.withColumn("_b", F.floor(F.col("_t") / (bucket_seconds * _MICROS)))
+        done = _bucketed_running(parts, keys, [F.col("_t"), F.col("_tb")], [], list(maxes))
+        result = done.select(*keys, F.col("_tb").alias(tiebreak), *[F.col(f"_p_{n}").alias(n) for n in maxes])
+        out = out.join(result, [*keys, tiebreak], "left")
+    return out
+
+
+def next_in_order(rows: DataFrame, keys: list[str], ts: str, tiebreak: str, carry: list[str],
+                  bucket_seconds: int = 86_400, prefix: str = "next_") -> DataFrame:
+    """Attach the columns ``carry`` of the same key's next row in ``(ts, tiebreak)`` order.
+
+    ``lead`` runs inside ``(key, bucket)`` partitions; the last row of a bucket
+    takes the first row of the key's next non-empty bucket from a per-bucket summary.
+    """
+    cols = list(dict.fromkeys([ts, tiebreak, *carry]))
+    b = F.floor(F.unix_micros(F.col(ts)) / (bucket_seconds * _MICROS))
+    staged = rows.withColumn("_b", b).repartition(*keys, "_b")
+    w = Window.partitionBy(*keys, "_b").orderBy(ts, tiebreak)
+    staged = staged.withColumn("_nx", F.lead(F.struct(*cols)).over(w))
+    firsts = staged.groupBy(*keys, "_b").agg(F.min_by(F.struct(*cols), F.struct(ts, tiebreak)).alias("_first"))
+    follow = firsts.select(*keys, "_b", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_b")).alias("_carry"))
+    out = staged.join(follow, [*keys, "_b"], "left").withColumn("_nx", F.coalesce("_nx", "_carry"))
+    return out.select(*rows.columns, *[F.col(f"_nx.{c}").alias(prefix + c) for c in cols]).drop("_b")
+
+
+def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_ts: str, left_key: list[str], right_ts: str,
+              right_order: list[str], value: Column, out: str = "asof", bucket_seconds: int = 86_400) -> DataFrame:
+    """For each left row, ``value`` of the latest right row with ``right_ts <= left_ts`` (same ``by``).
+
+    Left and right rows are unioned into one time line per ``(by, day)``; each
+    bucket starts with the last right row of all earlier buckets, taken from a
+    small per-bucket summary, and a running ``last(ignorenulls)`` carries the
+    current right row to every left row. No inequality join is planned.
+    ``left_key`` identifies a left row; the result is joined back on it.
+    """
+    b_us = bucket_seconds * _MICROS
+    r_val = F.struct(value.alias("v"), F.struct(*[F.col(c) for c in [right_ts, *right_order]]).alias("o"))
+    r_rows = right.select(*by, F.unix_micros(right_ts).alias("_t"), F.lit(0).alias("_side"),
+                          F.lit(None).cast(left.select(F.struct(*left_key).alias("k")).schema["k"].dataType).alias("_lk"),
+                          r_val.alias("_r"))
+    l_rows = left.select(*by, F.unix_micros(left_ts).alias("_t"), F.lit(1).alias("_side"),
+                         F.struct(*left_key).alias("_lk"), F.lit(None).cast(r_rows.schema["_r"].dataType).alias("_r"))
+    line = l_rows.unionByName(r_rows).withColumn("_b", F.floor(F.col("_t") / b_us))
+    per_bucket = (line.where(F.col("_side") == 0).groupBy(*by, "_b")
+                  .agg(F.max_by("_r", F.col("_r.o")).alias("_last")))
+    keys = line.select(*by, "_b").distinct()
+    carry = (keys.join(per_bucket, [*by, "_b"], "left")
+             .select(*by, "_b", F.last("_last", ignorenulls=True).over(
+                 Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_in")))
+    carried = carry.where(F.col("_in").isNotNull()).select(
+        *by, (F.col("_b") * b_us - 1).alias("_t"), F.lit(0).alias("_side"),
+        F.lit(None).cast(r_rows.schema["_lk"].dataType).alias("_lk"), F.col("_in").alias("_r"), "_b")
+    full = line.unionByName(carried).repartition(*by, "_b")
+    ordering = [F.col("_t"), F.col("_side"), F.col("_r.o")]
+    w = Window.partitionBy(*by, "_b").orderBy(*ordering).rowsBetween(Window.unboundedPreceding, 0)
+    found = (full.withColumn("_cur", F.last("_r", ignorenulls=True).over(w))
+             .where(F.col("_side") == 1).select(*[F.col(f"_lk.{k}").alias(k) for k in left_key],
+                                                F.col("_cur.v").alias(out)))
+    return left.join(found, left_key, "left")
