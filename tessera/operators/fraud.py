@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.sequence import prefix_before
+from tessera.operators.sequence import SELF, prefix_before, range_sums
 
 KEY, TS, ID, AMT = "customer_id", "event_ts", "transaction_id", "amount"
 DAY = 86_400
@@ -148,6 +148,38 @@ def fraud_velocity(tx: DataFrame, per_minute: int = 10, per_hour: int = 50, hour
     return staged.withColumn("flag", flag).drop("_h", "_m", "_hc", "_ha")
 
 
+def history_flags(tx: DataFrame) -> DataFrame:
+    """The high-value, night, first-foreign and three-sigma flags from one shared history pass.
+
+    All four read the customer's earlier COMPLETED payments, with 90- and
+    30-day look-backs; one ``range_sums`` call computes their counts and sums
+    together, so the payments are shuffled and sorted once for all of them.
+    """
+    done = _completed()
+    ok = done & F.col(AMT).isNotNull()
+    x = F.col(AMT).cast("decimal(18,2)")
+    night = F.hour(TS) < 6
+    one = F.lit(1)
+    sums = {"prior_high": F.when(done & (F.col(AMT) > 10_000), one).otherwise(0),
+            "prior_foreign": F.when(done & is_foreign(), one).otherwise(0),
+            "prior_night": F.when(done & night, one).otherwise(0),
+            "_n": F.when(ok, one).otherwise(0),
+            "_s1": F.when(ok, x).otherwise(F.lit(0)),
+            "_s2": F.when(ok, (x * x).cast("decimal(38,4)")).otherwise(F.lit(0))}
+    d90, d30 = (-90 * DAY, "incl"), (-30 * DAY, "incl")
+    lowers = {"prior_high": d90, "prior_foreign": d90, "prior_night": d30, "_n": d30, "_s1": d30, "_s2": d30}
+    out = range_sums(tx, [KEY], TS, ID, sums, lower=lowers, upper=SELF)
+    n, s1, s2 = F.col("_n"), F.col("_s1").cast("double"), F.col("_s2").cast("double")
+    mean = F.when(n > 0, s1 / n)
+    sd = F.sqrt(F.when(n > 1, F.greatest(F.lit(0.0), (s2 - s1 * s1 / n) / (n - 1))))
+    big = F.coalesce(F.col(AMT) > 10_000, F.lit(False))
+    return out.select(
+        ID, (big & (F.col("prior_high") == 0)).alias("high_value"),
+        (night & F.coalesce(F.col(AMT) > 1000, F.lit(False)) & (F.col("prior_night") <= 5)).alias("night"),
+        (is_foreign() & (F.col("prior_foreign") == 0)).alias("foreign"),
+        F.coalesce((n > 10) & (F.col(AMT) > mean + 3 * sd), F.lit(False)).alias("three_sigma"))
+
+
 def _yes(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(False))
 
@@ -164,14 +196,10 @@ def fraud_cascade(tx: DataFrame) -> DataFrame:
     cols = [KEY, TS, ID, AMT, "category", "status_norm"]
     base = tx.select(*cols)
     vel = fraud_velocity(base).select(ID, F.col("flag").isNotNull().alias("velocity"))
-    hv = fraud_high_value(base).select(ID, F.col("flagged").alias("high_value"))
     ct = fraud_card_testing(base).select(ID, F.col("flagged").alias("card_testing"))
     rep = fraud_repetition(base).select(ID, F.col("flagged").alias("repetition"))
-    ni = fraud_night(base).select(ID, F.col("flagged").alias("night"))
-    fo = fraud_first_foreign(base).select(ID, F.col("flagged").alias("foreign"))
-    ts3 = fraud_three_sigma(base).select(ID, F.col("flagged").alias("three_sigma"))
     out = base
-    for part in (vel, hv, ct, rep, ni, fo, ts3):
+    for part in (vel, history_flags(base), ct, rep):
         out = out.join(part, ID, "left")
     mer = (F.col(AMT) > 5000) & _contains_any(F.col("category"), RISKY_MERCHANT_WORDS)
     stage = (F.when(_yes("velocity"), "VELOCITY")

@@ -56,17 +56,20 @@ def _bucketed_running(parts: DataFrame, keys: list[str], order: list[Column], su
 
 
 def range_sums(rows: DataFrame, keys: list[str], ts: str, tiebreak: str, sums: dict[str, Column],
-               lower: tuple[int, str] | None = None, upper: tuple[int, str] | str = SELF,
+               lower=None, upper: tuple[int, str] | str = SELF,
                bucket_seconds: int = 86_400, where: Column | None = None) -> DataFrame:
     """Add, per row, sums of contributions of the same key's rows inside a time range.
 
     Rows are ordered by ``(ts, tiebreak)``; ``(keys, tiebreak)`` must identify a row.
     ``upper`` is ``SELF`` (rows strictly before this one in that order) or
     ``(offset_seconds, "incl" | "excl")`` meaning ``ts <= t + offset`` or ``ts < t + offset``.
-    ``lower`` is ``None`` (unbounded) or ``(offset_seconds, "incl" | "excl")`` meaning
-    ``ts >= t + offset`` or ``ts > t + offset`` (offsets are usually negative).
+    ``lower`` is ``None`` (unbounded), ``(offset_seconds, "incl" | "excl")`` meaning
+    ``ts >= t + offset`` or ``ts > t + offset`` (offsets are usually negative), or a dict
+    giving each sum its own lower bound; all sums share one pass over the data.
     ``where`` limits which rows receive values (others get null); all rows contribute.
     """
+    lowers = dict(lower) if isinstance(lower, dict) else {n: lower for n in sums}
+    bounds = sorted({b for b in lowers.values() if b is not None})
     t_us = F.unix_micros(F.col(ts))
     base = rows.select(*keys, F.col(tiebreak).alias("_tb"), t_us.alias("_t"),
                        *[F.coalesce(c, F.lit(0)).alias(f"_c_{n}") for n, c in sums.items()],
@@ -76,20 +79,21 @@ def range_sums(rows: DataFrame, keys: list[str], ts: str, tiebreak: str, sums: d
     wanted = base.where(F.col("_want"))
     zero = {n: F.lit(0).cast(real.schema[f"_c_{n}"].dataType) for n in sums}
 
-    def probe(bound, role):
+    def probe(bound, role, is_upper):
         offset, kind = bound
-        side_upper = 1 if kind == "incl" else -1
-        side_lower = -1 if kind == "incl" else 1
-        side = side_upper if role == "hi" else side_lower
+        if is_upper:
+            side = 1 if kind == "incl" else -1
+        else:
+            side = -1 if kind == "incl" else 1
         return wanted.select(*keys, "_tb", (F.col("_t") + offset * _MICROS).alias("_t"),
                              *[zero[n].alias(f"_c_{n}") for n in sums], F.lit(side).alias("_side"),
                              F.lit(role).alias("_role"))
 
     parts = real
     if upper != SELF:
-        parts = parts.unionByName(probe(upper, "hi"))
-    if lower is not None:
-        parts = parts.unionByName(probe(lower, "lo"))
+        parts = parts.unionByName(probe(upper, "hi", True))
+    for j, bound in enumerate(bounds):
+        parts = parts.unionByName(probe(bound, f"lo{j}", False))
     parts = parts.withColumn("_b", F.floor(F.col("_t") / (bucket_seconds * _MICROS)))
     order = [F.col("_t"), F.col("_side"), F.col("_tb")]
     done = _bucketed_running(parts, keys, order, list(sums))
@@ -97,10 +101,12 @@ def range_sums(rows: DataFrame, keys: list[str], ts: str, tiebreak: str, sums: d
 
     hi_role = "" if upper == SELF else "hi"
     hi = at.where(F.col("_role") == hi_role).drop("_role")
-    if lower is not None:
-        lo = at.where(F.col("_role") == "lo").select(*keys, "_tb", *[F.col(n).alias(f"_lo_{n}") for n in sums])
-        hi = hi.join(lo, [*keys, "_tb"], "left").select(
-            *keys, "_tb", *[(F.col(n) - F.coalesce(F.col(f"_lo_{n}"), F.lit(0))).alias(n) for n in sums])
+    for j, bound in enumerate(bounds):
+        names = [n for n in sums if lowers[n] == bound]
+        lo = at.where(F.col("_role") == f"lo{j}").select(*keys, "_tb", *[F.col(n).alias(f"_lo_{n}") for n in names])
+        hi = hi.join(lo, [*keys, "_tb"], "left")
+        for n in names:
+            hi = hi.withColumn(n, F.col(n) - F.coalesce(F.col(f"_lo_{n}"), F.lit(0))).drop(f"_lo_{n}")
     if upper == SELF and where is not None:
         hi = hi.join(wanted.select(*keys, "_tb"), [*keys, "_tb"], "left_semi")
     result = hi.withColumnRenamed("_tb", tiebreak)
