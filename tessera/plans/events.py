@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.functions.columns import conform
 from tessera.operators import events as ev
@@ -150,7 +151,8 @@ WHERE processed = false AND len(list_filter(tags, lambda x: x IN ('promo', 'vip'
 
 def geo_near(spark: SparkSession, base: str, lon: float = 0.0, lat: float = 0.0,
              max_m: float = 1_000_000.0) -> DataFrame:
-    return conform(ev.geo_near(distinct_rows(_raw(spark, base), "user_events"), lon, lat, max_m),
+    located = _raw(spark, base).where(F.col("location.longitude").isNotNull() & F.col("location.latitude").isNotNull())
+    return conform(ev.geo_near(distinct_rows(located, "user_events"), lon, lat, max_m),
                    "event_id string, longitude double, latitude double, distance_m double")
 
 

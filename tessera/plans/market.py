@@ -321,8 +321,11 @@ def validate_market_events(spark: SparkSession, base: str, quarantine_out: str |
     return conform(checked, "source string, id bigint, event_ts timestamp, errors array<string>, valid boolean")
 
 
-def unusual_traders(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
-    return conform(mk.unusual_traders(_trades(spark, base), as_of),
+def unusual_traders(spark: SparkSession, base: str, as_of: str = AS_OF, days: int = 7) -> DataFrame:
+    end = F.lit(as_of).cast("timestamp")
+    recent = _raw_trades(spark, base).where((F.col("trade_ts") >= end - F.expr(f"INTERVAL {days} DAYS"))
+                                            & (F.col("trade_ts") < end))
+    return conform(mk.unusual_traders(priced_trades(recent), as_of, days),
                    "user_id bigint, trade_count bigint, notional decimal(38,16)")
 
 

@@ -347,7 +347,9 @@ FROM p GROUP BY 1
 
 
 def status_stats(spark: SparkSession, base: str, day: str = "2025-03-15") -> DataFrame:
-    return conform(pay.status_stats(_distinct(spark, base), day),
+    start = F.lit(day).cast("date").cast("timestamp")
+    that_day = _payments(spark, base).where((F.col("event_ts") >= start) & (F.col("event_ts") < start + F.expr("INTERVAL 1 DAY")))
+    return conform(pay.status_stats(distinct_payments(that_day), day),
                    "status string, txn_count bigint, total_amount decimal(25,2)")
 
 
@@ -359,7 +361,8 @@ FROM (SELECT DISTINCT * FROM payments) WHERE event_ts::DATE = DATE '2025-03-15'
 
 def paginate_payments(spark: SparkSession, base: str, customer_id: int = 1, status: str | None = None,
                       page: int = 0, size: int = 20) -> DataFrame:
-    return conform(pay.paginate_payments(_distinct(spark, base), customer_id, status, page, size),
+    mine = distinct_payments(_payments(spark, base).where(F.col("customer_id") == F.lit(customer_id)))
+    return conform(pay.paginate_payments(mine, customer_id, status, page, size),
                    "position bigint, transaction_id string, event_ts timestamp, amount decimal(15,2), status string")
 
 

@@ -34,8 +34,12 @@ STATS_COLS = ("txn_count bigint, total_amount decimal(25,2), avg_amount decimal(
 
 
 def category_stats(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
-    """Revenue statistics per product category, largest total first (the flagship report)."""
-    return conform(ops.category_stats(_lines(spark, base), start, end), "category string, " + STATS_COLS)
+    """Revenue statistics per product category, largest total first (the flagship report).
+
+    The period filter is applied to the raw lines so it reaches the Parquet scan.
+    """
+    raw = ops.in_period(read_table(spark, base, "purchases"), start, end)
+    return conform(ops.category_stats(sales_lines(raw)), "category string, " + STATS_COLS)
 
 
 CATEGORY_STATS_SQL = _LINES + """

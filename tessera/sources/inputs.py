@@ -37,11 +37,15 @@ def purchase_lines(purchases: DataFrame) -> DataFrame:
 
 
 def sales_lines(purchases: DataFrame) -> DataFrame:
-    """Counted sales lines: distinct, with an amount, category and location normalised."""
-    return (purchase_lines(purchases)
-            .where(F.col("total_amount").isNotNull())
-            .withColumn("category", norm_lower("category"))
-            .withColumn("customer_location", norm_lower("customer_location")))
+    """Counted sales lines: distinct, with an amount, category and location normalised.
+
+    Row filters run before the de-duplication: copies of a record are equal in
+    every column, so filtering first gives the same rows while the predicate
+    reaches the Parquet scan and less data is shuffled.
+    """
+    return purchase_lines(purchases.where(F.col("total_amount").isNotNull())
+                          .withColumn("category", norm_lower("category"))
+                          .withColumn("customer_location", norm_lower("customer_location")))
 
 
 def distinct_payments(payments: DataFrame) -> DataFrame:
@@ -50,8 +54,7 @@ def distinct_payments(payments: DataFrame) -> DataFrame:
 
 def customer_payments(payments: DataFrame) -> DataFrame:
     """Distinct payments of known customers, category normalised, status upper-cased."""
-    return (distinct_payments(payments)
-            .where(F.col("customer_id").isNotNull())
+    return (distinct_payments(payments.where(F.col("customer_id").isNotNull()))
             .withColumn("category", norm_lower("category"))
             .withColumn("status_norm", norm_upper("status")))
 
@@ -71,8 +74,7 @@ def distinct_trades(trades: DataFrame) -> DataFrame:
 
 def priced_trades(trades: DataFrame) -> DataFrame:
     """Distinct trades with a price and a positive quantity."""
-    return (distinct_trades(trades)
-            .where(F.col("price").isNotNull() & (F.col("quantity") > 0)))
+    return distinct_trades(trades.where(F.col("price").isNotNull() & (F.col("quantity") > 0)))
 
 
 def distinct_orders(market_orders: DataFrame) -> DataFrame:
