@@ -68,34 +68,40 @@ def pagerank(vertices: DataFrame, edges: DataFrame, rounds: int = 10, reset: flo
     return ranks.crossJoin(total).select("vertex", (F.col("rank") * F.col("n") / F.col("t")).alias("rank"))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Undirected components labelled by their smallest vertex id (min-label propagation).
+def component_roots(edges: DataFrame) -> DataFrame:
+    """(vertex, root) for every vertex that some edge joins to a smaller one: root is its component's smallest id.
 
-    Each round a vertex takes the smallest label among itself and its
-    neighbours; rounds stop when no label changes (at most the diameter).
-    Each round's labels are checkpointed, so the convergence check and the
-    next round read them back instead of recomputing the whole history.
+    ``edges`` has columns ``a`` and ``b``; direction, self loops and repeats do not matter, and edges
+    with a null end are left out. Alternating large-star and small-star rounds hang every vertex on its
+    smallest known neighbour; the rounds grow with the logarithm of the component size, not with its
+    diameter, and end only when nothing changes. Minima are combined before the shuffle, so a hub costs no more than others.
     """
-    spark = vertices.sparkSession
-    ensure_checkpoint_dir(spark)
-    und = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-           .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-           .where(F.col("a") != F.col("b")).distinct())
-    und = und.checkpoint()
-    labels = vertices.select(F.col("id").alias("vertex"), F.col("id").alias("label")).checkpoint()
-    for i in range(max_rounds):
-        offers = (und.join(labels.withColumnRenamed("vertex", "b"), "b")
-                  .groupBy(F.col("a").alias("vertex")).agg(F.min("label").alias("offer")))
-        nxt = (labels.join(offers, "vertex", "left")
-               .select("vertex", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       (F.col("offer") < F.col("label")).alias("_changed")))
-        nxt = nxt.checkpoint()
-        changed = nxt.where("_changed").limit(1).count()
-        labels = nxt.drop("_changed")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("vertex", F.col("label").alias("component"), "component_size")
+    ensure_checkpoint_dir(edges.sparkSession)
+    links = (edges.where(F.col("a") != F.col("b"))
+             .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint())
+    state = None
+    while True:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = (both.join(least, "u").where(F.col("v") > F.col("u"))
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        below = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (large.join(below, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .unionByName(below.select("u", F.col("m").alias("v"))).where(F.col("u") != F.col("v")).distinct())
+        links = small.checkpoint()
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == state:
+            return links.select(F.col("u").alias("vertex"), F.col("v").alias("root"))
+        state = now
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Undirected components labelled by their smallest vertex id, with the size of each."""
+    roots = component_roots(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    labels = (vertices.select(F.col("id").alias("vertex")).join(roots, "vertex", "left")
+              .select("vertex", F.coalesce("root", "vertex").alias("component")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("vertex", "component", "component_size")
 
 
 def triangle_count(vertices: DataFrame, edges: DataFrame) -> DataFrame:

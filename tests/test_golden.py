@@ -26,6 +26,14 @@ def test_pagerank_four_vertices(spark):
     assert got == {1: 1.2982, 2: 0.7018, 3: 1.2982, 4: 0.7018}
 
 
+def test_long_chain_is_one_component(spark):
+    n = 150
+    v = spark.range(n + 1).select("id", F.lit(True).alias("known"))
+    e = spark.range(n).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    got = {(r.component, r.component_size) for r in graph.connected_components(v, e).collect()}
+    assert got == {(0, n + 1)}
+
+
 def test_connected_components_keep_isolated_vertices(spark):
     v, e = _graph(spark, [(1, 2), (2, 3), (4, 5)], [1, 2, 3, 4, 5, 6])
     got = {r.vertex: (r.component, r.component_size) for r in graph.connected_components(v, e).collect()}
