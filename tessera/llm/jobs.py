@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import contextual_pii, host_reputation, kd_shards, line_labels, notice_search, overlap_join, \
-    pattern_packing, template_leaks
+from tessera.llm import block_repeats, contextual_pii, host_reputation, kd_shards, line_labels, notice_search, overlap_join, \
+    pattern_packing, suffix_repeats, template_leaks
 from tessera.sources.tables import read_table
 
 
@@ -73,3 +73,15 @@ def private_spans(spark: SparkSession, base: str) -> DataFrame:
     found = contextual_pii.find_private(read_table(spark, base, "documents"))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256",
                         contextual_pii.spans_text(F.col("spans")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without passages of 20 words or more that occur earlier; the kept text as a digest."""
+    found = block_repeats.remove_repeats(read_table(spark, base, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("kept_text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without strings of 200 bytes or more that occur twice; the kept bytes as a digest."""
+    found = suffix_repeats.remove_repeated_bytes(read_table(spark, base, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
