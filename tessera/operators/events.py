@@ -151,3 +151,11 @@ def apply_retention(actions: DataFrame, keep_path: str, archive_path: str) -> No
     """Write the KEEP rows as the new event table and archive the removed rows."""
     actions.where(F.col("action") == "KEEP").drop("action").write.mode("overwrite").parquet(keep_path)
     actions.where(F.col("action") != "KEEP").write.mode("overwrite").partitionBy("action").parquet(archive_path)
+
+
+def user_type_behavior(events: DataFrame) -> DataFrame:
+    """Frequency, mean payload price and last time of every user and event type; anonymous events are left out."""
+    price = json_number(json_object("event_data"), "$.price")
+    return (events.where(F.col("user_id").isNotNull()).withColumn("price", price).groupBy("user_id", "event_type")
+            .agg(F.count(F.lit(1)).alias("frequency"), F.avg("price").alias("avg_price"),
+                 F.max("event_ts").alias("last_activity")))

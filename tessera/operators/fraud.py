@@ -94,6 +94,20 @@ def fraud_first_foreign(tx: DataFrame, lookback_days: int = 90) -> DataFrame:
     return out.withColumn("flagged", is_foreign() & (F.col("prior_foreign") == 0))
 
 
+def amount_outlier(sigmas: float = 3.0) -> tuple[Column, Column, Column]:
+    """Mean, sample deviation, and whether the amount exceeds the mean by more than ``sigmas`` deviations.
+
+    Reads count ``_n``, sum ``_s1`` and sum of squares ``_s2`` of earlier amounts. Differences are taken on exact
+    decimals before anything becomes a double, so an amount equal to a constant history is no outlier.
+    """
+    n = F.col("_n")
+    distance = (n * F.col(AMT) - F.col("_s1")).cast("double")
+    spread = (n * F.col("_s2") - F.col("_s1") * F.col("_s1")).cast("double")
+    sd = F.when(n > 1, F.sqrt(spread / (n * (n - 1))))
+    above = (distance > 0) & (distance * distance * (n - 1) > sigmas ** 2 * n * spread)
+    return F.when(n > 0, F.col("_s1").cast("double") / n), sd, F.coalesce(above, F.lit(False))
+
+
 def fraud_three_sigma(tx: DataFrame, min_history: int = 10, sigmas: float = 3.0, lookback_days: int = 30) -> DataFrame:
     """Flag amounts above the 30-day history mean plus three sample standard deviations.
 
@@ -106,16 +120,10 @@ def fraud_three_sigma(tx: DataFrame, min_history: int = 10, sigmas: float = 3.0,
             "_s1": F.when(ok, x).otherwise(F.lit(0)),
             "_s2": F.when(ok, (x * x).cast("decimal(38,4)")).otherwise(F.lit(0))}
     out = prefix_before(tx, [KEY], TS, ID, sums=sums, lookback_seconds=lookback_days * DAY)
-    n = F.col("_n")
-    s1, s2 = F.col("_s1").cast("double"), F.col("_s2").cast("double")
-    mean = F.when(n > 0, s1 / n)
-    var = F.when(n > 1, F.greatest(F.lit(0.0), (s2 - s1 * s1 / n) / (n - 1)))
-    return (out.withColumn("history_count", n.cast("bigint"))
-            .withColumn("history_mean", mean)
-            .withColumn("history_stddev", F.sqrt(var))
-            .withColumn("flagged", F.coalesce((n > min_history)
-                                              & (F.col(AMT) > F.col("history_mean") + sigmas * F.col("history_stddev")),
-                                              F.lit(False)))
+    mean, sd, above = amount_outlier(sigmas)
+    return (out.withColumn("history_count", F.col("_n").cast("bigint"))
+            .withColumn("history_mean", mean).withColumn("history_stddev", sd)
+            .withColumn("flagged", (F.col("_n") > min_history) & above)
             .drop("_n", "_s1", "_s2"))
 
 
@@ -169,15 +177,12 @@ def history_flags(tx: DataFrame) -> DataFrame:
     d90, d30 = (-90 * DAY, "incl"), (-30 * DAY, "incl")
     lowers = {"prior_high": d90, "prior_foreign": d90, "prior_night": d30, "_n": d30, "_s1": d30, "_s2": d30}
     out = range_sums(tx, [KEY], TS, ID, sums, lower=lowers, upper=SELF)
-    n, s1, s2 = F.col("_n"), F.col("_s1").cast("double"), F.col("_s2").cast("double")
-    mean = F.when(n > 0, s1 / n)
-    sd = F.sqrt(F.when(n > 1, F.greatest(F.lit(0.0), (s2 - s1 * s1 / n) / (n - 1))))
     big = F.coalesce(F.col(AMT) > 10_000, F.lit(False))
     return out.select(
         ID, (big & (F.col("prior_high") == 0)).alias("high_value"),
         (night & F.coalesce(F.col(AMT) > 1000, F.lit(False)) & (F.col("prior_night") <= 5)).alias("night"),
         (is_foreign() & (F.col("prior_foreign") == 0)).alias("foreign"),
-        F.coalesce((n > 10) & (F.col(AMT) > mean + 3 * sd), F.lit(False)).alias("three_sigma"))
+        ((F.col("_n") > 10) & amount_outlier()[2]).alias("three_sigma"))
 
 
 def _yes(c: str) -> Column:

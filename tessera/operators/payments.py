@@ -280,3 +280,11 @@ def retry_stats(failed: DataFrame, as_of) -> DataFrame:
                           & (F.col("last_attempt_at") < end))
     return recent.groupBy("topic").agg(F.count(F.lit(1)).alias("attempts"),
                                        F.max("last_attempt_at").alias("last_attempt"))
+
+
+def block_accounts(accounts: DataFrame, detections: DataFrame, reason: str = "FRAUD_SUSPICION") -> DataFrame:
+    """Accounts with a fraud detection become BLOCKED, at the time of the latest one; others keep their status."""
+    latest = detections.groupBy(F.col("customer_id").alias("account_id")).agg(F.max("detected_at").alias("blocked_at"), F.lit(True).alias("_hit"))
+    return (accounts.join(latest, "account_id", "left")
+            .withColumn("status", F.when(F.col("_hit"), "BLOCKED").otherwise(F.col("status")))
+            .withColumn("block_reason", F.when(F.col("_hit"), reason)).drop("_hit"))

@@ -325,3 +325,26 @@ def word_count(df: DataFrame, text: str = "description") -> DataFrame:
     words = F.explode(F.split(F.col(text), r"(?U)\s+"))
     return (df.where(F.col(text).isNotNull()).select(words.alias("word"))
             .where(F.col("word") != "").groupBy("word").agg(F.count(F.lit(1)).alias("occurrences")))
+
+
+#: Sales region of each known customer location, and product group of each known category.
+REGIONS = {"new york": "East", "california": "West", "texas": "South", "florida": "South"}
+CATEGORY_GROUPS = {"electronics": "Tech", "clothing": "Fashion", "home": "Lifestyle", "home & garden": "Lifestyle",
+                   "books": "Education"}
+
+
+def join_lookup(lines: DataFrame, regions: dict[str, str] = REGIONS, groups: dict[str, str] = CATEGORY_GROUPS) -> DataFrame:
+    """Every line with its region (Unknown when not listed) and category group (null when not listed)."""
+    def looked_up(column: str, table: dict[str, str]):
+        return F.coalesce(*[F.when(F.col(column) == k, v) for k, v in table.items()])
+
+    return (lines.withColumn("region", F.coalesce(looked_up("customer_location", regions), F.lit("Unknown")))
+            .withColumn("category_group", looked_up("category", groups)))
+
+
+def daily_country_revenue(lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Revenue and distinct orders per UTC day and country of the customer's account, newest day first."""
+    country = accounts.select(F.col("account_id").alias("customer_id"), "country")
+    return (lines.join(country, "customer_id").groupBy(F.to_date("transaction_ts").alias("order_date"), "country")
+            .agg(F.sum("total_amount").alias("daily_revenue"), F.countDistinct("order_id").alias("order_count"))
+            .orderBy(F.desc("order_date"), F.desc("daily_revenue")))

@@ -246,3 +246,18 @@ def approx_window_users(spark: SparkSession, base: str) -> DataFrame:
 
 def retention_output(spark: SparkSession) -> str:
     return job_dir(spark, "event_retention")
+
+
+def user_type_behavior(spark: SparkSession, base: str) -> DataFrame:
+    """How often each user does each type of event, at which mean price, and when last."""
+    return conform(ev.user_type_behavior(_events(spark, base)),
+                   "user_id bigint, event_type string, frequency bigint, avg_price double, last_activity timestamp")
+
+
+USER_TYPE_BEHAVIOR_SQL = _EV + """
+SELECT user_id, event_type, count(*) AS frequency,
+       avg(CASE WHEN json_valid(event_data) AND json_type(event_data::JSON) = 'OBJECT'
+                 AND json_type(event_data::JSON, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                THEN (event_data::JSON->>'$.price')::DOUBLE END) AS avg_price, max(event_ts) AS last_activity
+FROM e WHERE user_id IS NOT NULL GROUP BY 1, 2
+"""

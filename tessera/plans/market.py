@@ -502,9 +502,12 @@ def return_correlation(spark: SparkSession, base: str) -> DataFrame:
 
 
 RETURN_CORRELATION_SQL = _CLOSES + """
-SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS days,
-       CASE WHEN count(*) >= 2 AND var_pop(a.ret) > 0 AND var_pop(b.ret) > 0 THEN corr(a.ret, b.ret) END AS correlation
-FROM r a JOIN r b ON a.day = b.day AND a.symbol < b.symbol WHERE a.ret IS NOT NULL AND b.ret IS NOT NULL GROUP BY 1, 2
+, s AS (SELECT DISTINCT symbol FROM r)
+SELECT x.symbol AS symbol_a, y.symbol AS symbol_b, count(b.ret) AS days,
+       CASE WHEN count(b.ret) >= 2 AND var_pop(a.ret) FILTER (b.ret IS NOT NULL) > 0 AND var_pop(b.ret) > 0
+            THEN corr(a.ret, b.ret) END AS correlation
+FROM s x JOIN s y ON x.symbol < y.symbol LEFT JOIN r a ON a.symbol = x.symbol AND a.ret IS NOT NULL
+LEFT JOIN r b ON b.symbol = y.symbol AND b.day = a.day AND b.ret IS NOT NULL GROUP BY 1, 2
 """
 
 

@@ -597,3 +597,18 @@ FROM (SELECT customer_id, sum(total_amount) AS t FROM h
       WHERE window_start >= TIMESTAMPTZ '2025-03-30 00:00:00+00' AND window_start < TIMESTAMPTZ '2025-03-31 00:00:00+00'
       GROUP BY 1) ORDER BY t DESC NULLS LAST, customer_id LIMIT 10
 """
+
+
+def account_blocking(spark: SparkSession, base: str) -> DataFrame:
+    """Block accounts with fraudulent payments; writes the accounts snapshot to a new shared folder and reads it back."""
+    path = job_dir(spark, "blocked_accounts", fresh=True)
+    pay.block_accounts(read_table(spark, base, "accounts"), read_table(spark, base, "fraud_detections")).write.parquet(path)
+    return conform(spark.read.parquet(path), "account_id bigint, status string, block_reason string, blocked_at timestamp")
+
+
+ACCOUNT_BLOCKING_SQL = """
+SELECT account_id, CASE WHEN n IS NULL THEN status ELSE 'BLOCKED' END AS status,
+       CASE WHEN n IS NOT NULL THEN 'FRAUD_SUSPICION' END AS block_reason, blocked_at
+FROM accounts LEFT JOIN (SELECT customer_id, count(*) AS n, max(detected_at) AS blocked_at FROM fraud_detections GROUP BY 1)
+     ON account_id = customer_id
+"""

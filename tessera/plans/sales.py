@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import conform
+from tessera.functions.columns import conform, norm_lower
 from tessera.operators import sales as ops
 from tessera.session import job_dir
 from tessera.sources import files
@@ -436,3 +436,37 @@ def sales_file_export(spark: SparkSession, base: str, out: str | None = None) ->
     """Export purchases as Parquet, CSV, JSON lines and a category/year partitioned copy."""
     folder = out or job_dir(spark, "sales_file_export")
     return files.export_sales(read_table(spark, base, "purchases"), folder)
+
+
+def join_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Tag every sales line with its sales region and category group."""
+    lines = (_rows(spark, base).withColumn("category", norm_lower("category"))
+             .withColumn("customer_location", norm_lower("customer_location")))
+    return conform(ops.join_lookup(lines),
+                   "transaction_id string, customer_id bigint, customer_location string, region string, category string, "
+                   "category_group string, total_amount decimal(15,2), transaction_ts timestamp")
+
+
+JOIN_LOOKUP_SQL = """
+SELECT transaction_id, customer_id, location AS customer_location,
+       CASE location WHEN 'new york' THEN 'East' WHEN 'california' THEN 'West' WHEN 'texas' THEN 'South'
+            WHEN 'florida' THEN 'South' ELSE 'Unknown' END AS region, kind AS category,
+       CASE kind WHEN 'electronics' THEN 'Tech' WHEN 'clothing' THEN 'Fashion' WHEN 'home' THEN 'Lifestyle'
+            WHEN 'home & garden' THEN 'Lifestyle' WHEN 'books' THEN 'Education' END AS category_group, total_amount, transaction_ts
+FROM (SELECT *, lower(trim(category)) AS kind, lower(trim(customer_location)) AS location FROM (SELECT DISTINCT * FROM purchases))
+"""
+
+
+def daily_country_revenue(spark: SparkSession, base: str, since: str = "2024-01-01 00:00:00") -> DataFrame:
+    """Shop revenue and orders per day and customer country."""
+    lines = purchase_lines(read_table(spark, base, "purchases").where(F.col("transaction_ts") >= F.lit(since).cast("timestamp")))
+    return conform(ops.daily_country_revenue(lines, read_table(spark, base, "accounts")),
+                   "order_date date, country string, daily_revenue decimal(25,2), order_count bigint")
+
+
+DAILY_COUNTRY_REVENUE_SQL = """
+SELECT (transaction_ts AT TIME ZONE 'UTC')::DATE AS order_date, country, sum(total_amount) AS daily_revenue,
+       count(DISTINCT order_id) AS order_count
+FROM (SELECT DISTINCT * FROM purchases) JOIN accounts ON customer_id = account_id
+WHERE transaction_ts >= TIMESTAMPTZ '2024-01-01 00:00:00+00' GROUP BY 1, 2
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "accounts", "products", "purchases", "user_events", "payments", "topic_messages",
-    "failed_messages", "trades", "market_orders", "book_snapshots", "follows",
+    "failed_messages", "trades", "market_orders", "book_snapshots", "follows", "fraud_detections",
 )
 
 

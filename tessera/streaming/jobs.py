@@ -9,6 +9,7 @@ a failure adds nothing twice.
 
 from __future__ import annotations
 
+from datetime import timedelta
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,6 +97,32 @@ def run_windowed(stream: DataFrame, transform: Callable[[DataFrame], DataFrame],
     return query
 
 
+def run_recomputed(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], store: str, sink: str,
+                   checkpoint: str, ts: str = "event_ts"):
+    """Windowed results in which every late row counts, however late: no watermark drops any.
+
+    Each batch is added to ``store``, partitioned by UTC day. The windows of the days it touches are then
+    computed again from the store and replace those partitions of ``sink``. Windows must not be longer than a
+    day; a replayed batch repeats rows, which the transforms remove.
+    """
+    def recompute(batch: DataFrame, _: int) -> None:
+        spark = batch.sparkSession
+        dated = batch.withColumn("_day", F.to_date(ts)).persist()
+        dated.write.mode("append").partitionBy("_day").parquet(store)
+        days = [row._day for row in dated.select("_day").distinct().collect() if row._day]
+        dated.unpersist()
+        touched = sorted({day + timedelta(days=k) for day in days for k in (-1, 0)})
+        needed = sorted({day + timedelta(days=k) for day in touched for k in (-1, 0, 1)})
+        rows = spark.read.parquet(store).where(F.col("_day").isin(needed)).drop("_day")
+        (transform(rows).withColumn("_day", F.to_date("window_start")).where(F.col("_day").isin(touched))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_day").parquet(sink))
+
+    query = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(recompute)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return query
+
+
 def publish(df: DataFrame, servers: str, topic: str, key: str) -> None:
     """Write rows as JSON messages keyed by ``key`` to a Kafka topic (batch)."""
     (df.select(F.col(key).cast("string").alias("key"), F.to_json(F.struct(*df.columns)).alias("value"))

@@ -7,8 +7,9 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators import fraud, graph, indicators, payments, risk, sales
+from tessera.operators import fraud, graph, indicators, payments, risk, sales, surveillance
 from tessera.operators.sequence import asof_join, range_sums
+from tessera.sources import files
 from tessera.sources.inputs import sales_lines
 
 T0 = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
@@ -222,3 +223,38 @@ def test_sales_reports_on_odd_rows(spark):
     assert stats == {"electronics": (2, Decimal("1225.99")), "books": (1, Decimal("179.98"))}
     tiers = {r.customer_id: r.tier for r in sales.customer_tiers(lines).collect()}
     assert tiers == {1: "Premium", 2: "Bronze"}
+
+
+def test_constant_amounts_are_no_outliers(spark):
+    rows = [(f"{c}-{i}", c, T0 + dt.timedelta(hours=i), Decimal(c) / 7 if i < 14 else Decimal(c) * 9, "COMPLETED", "food")
+            for c in range(1, 60) for i in range(15)]
+    tx = spark.createDataFrame([(*r[:3], r[3].quantize(Decimal("0.01")), *r[4:]) for r in rows],
+                               "transaction_id string, customer_id bigint, event_ts timestamp, amount decimal(15,2), status_norm string, category string")
+    flagged = {r.transaction_id for r in fraud.fraud_three_sigma(tx).where("flagged").collect()}
+    assert flagged == {f"{c}-14" for c in range(1, 60)}
+    assert {r.transaction_id for r in fraud.history_flags(tx).where("three_sigma").collect()} == flagged
+
+
+def test_tenfold_and_seventy_percent_are_not_exceeded(spark):
+    trade = lambda i, s, q: (i, 1, "A", "BUY", Decimal(q), T0 + dt.timedelta(seconds=s))
+    trades = spark.createDataFrame([trade(1, 0, "0.3"), trade(2, 10, "3"), trade(3, 20, "3.1")],
+                                   "trade_id bigint, user_id bigint, symbol string, side string, quantity decimal(18,8), trade_ts timestamp")
+    assert [r.flagged for r in surveillance.front_running(trades).orderBy("trade_id").collect()] == [False, False, True]
+    orders = spark.createDataFrame([(i, 1, "CANCELLED" if i < 63 else "OPEN", T0 - dt.timedelta(seconds=i)) for i in range(90)],
+                                   "order_id bigint, user_id bigint, status string, event_ts timestamp")
+    first = surveillance.layering(trades, orders).where("trade_id = 1").first()
+    assert (first.order_events, first.cancelled, first.flagged) == (90, 63, False)
+
+
+def test_every_pair_and_symbol_is_listed(spark):
+    closes = spark.createDataFrame([("ORBA-USD", T0.date(), 1.0, None), ("B", T0.date(), 1.0, None), ("C", T0.date(), 2.0, 0.1)],
+                                   "symbol string, day date, close double, ret double")
+    assert {(r.symbol_a, r.symbol_b, r.days, r.correlation) for r in risk.return_correlation(closes).collect()} == {
+        ("B", "C", 0, None), ("B", "ORBA-USD", 0, None), ("C", "ORBA-USD", 0, None)}
+    assert {(r.symbol, r.days, r.beta) for r in risk.beta(closes).collect()} == {("B", 0, None), ("C", 0, None)}
+
+
+def test_csv_keeps_spaces(spark, tmp_path):
+    rows = [(1, " a "), (2, "b "), (3, None)]
+    files.write_csv(spark.createDataFrame(rows, "i int, t string"), str(tmp_path / "t"))
+    assert sorted(map(tuple, files.read_csv(spark, str(tmp_path / "t"), schema="i int, t string").collect())) == rows

@@ -64,3 +64,18 @@ def test_candle_stream_equals_batch(spark, sf001):
     cols = ["symbol", "window_start", "trade_count", "volume", "open", "close", "high", "low"]
     assert streamed.select(cols).exceptAll(batch.select(cols)).isEmpty()
     assert batch.select(cols).exceptAll(streamed.select(cols)).isEmpty()
+
+
+def test_payments_hours_late_count_like_on_a_table(spark, sf001):
+    work = tempfile.mkdtemp(prefix="late-")
+    payments = read_table(spark, sf001, "payments")
+    late = F.xxhash64("transaction_id") % 50 == 0
+    arrival = F.when(late, F.col("event_ts") + F.expr("interval 3 days")).otherwise(F.col("event_ts"))
+    _split_files(payments.withColumn("arrival", arrival), os.path.join(work, "source"), 3, "arrival")
+    stream = jobs.file_records(spark, os.path.join(work, "source", "*"), schema=payments.schema, max_files=1)
+    paths = [os.path.join(work, name) for name in ("store", "sink", "checkpoint")]
+    jobs.run_recomputed(stream, windows.hourly_spending, *paths)
+    batch = windows.hourly_spending(payments)
+    streamed = spark.read.parquet(paths[1]).select(batch.columns)
+    assert streamed.count() == batch.count() > 0
+    assert streamed.exceptAll(batch).isEmpty()
