@@ -57,7 +57,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     id the one with the smaller hash does. A row delivered twice counts once, and both rows get its result.
     Null and empty texts have no words.
     """
-    spans = repeated_spans(docs, WORDS, match_blocks(window), window, max(window // 2, 1), keep_first=True)
+    spans = repeated_spans(docs, WORDS, match_blocks(window), window, max(window // 4, 1), keep_first=True)
 
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         rows = []

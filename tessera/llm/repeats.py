@@ -2,9 +2,9 @@
 
 Texts are sequences of units: bytes, or hashes of words. Consecutive windows that share their
 smallest short hash (their mark) form a run, so equal windows anywhere lie in runs with equal
-marks. Only runs whose mark occurs twice are looked at. Equal runs are combined before the
-shuffle, so a passage that many documents copy arrives once; runs with near-by marks then meet in
-bins of bounded size, where a matcher finds the windows they have in common.
+marks. Only runs whose mark occurs twice are looked at, and of equal runs only the first is read:
+a passage that many documents copy arrives once. Runs with equal marks then meet in bins, where a
+matcher finds the windows they have in common.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.hashing import mix, prefix_sums, sliding_min, span_hashes, text_bytes, window_hashes, word_hashes
-from tessera.session import ensure_checkpoint_dir
+from tessera.session import ensure_checkpoint_dir, job_dir
 
 
 
@@ -76,68 +76,68 @@ def repeated_spans(docs: DataFrame, units: Units, matcher: Matcher, window: int,
     With ``keep_first`` a window's first place (by id, then position) does not count as repeated. One task
     matches about ``bin_runs`` runs at a time.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
     docs = keyed(docs)
-    names = ["mark", "low", "high", "id", "text_hash", "first"]
+    names = ["mark", "low", "high", "run", "n", "id", "text_hash", "first"]
 
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = [[np.zeros(0, np.int64)] for _ in names]
             for doc_id, text_hash, text in zip(*(c.to_pylist() for c in batch.columns)):
-                first, _, marks, loops = window_runs(units.values(text_bytes(text)), window, mark)
+                values = units.values(text_bytes(text))
+                first, last, marks, loops = window_runs(values, window, mark)
                 place = mix(mix(first.astype(np.uint64)) + np.uint64(doc_id % (1 << 64)) ^ np.uint64(text_hash % (1 << 64))).view(np.int64)
-                values = (marks, place & -2, place & -2 | loops, np.full(len(first), doc_id), np.full(len(first), text_hash), first)
+                run = span_hashes(prefix_sums(values), first, last + window).view(np.int64) if len(first) else first
+                values = (marks, place & -2, place & -2 | loops, run, last + window - first, np.full(len(first), doc_id),
+                          np.full(len(first), text_hash), first)
                 for column, value in zip(columns, values):
                     column.append(value)
             yield pa.record_batch([np.concatenate(c) for c in columns], names=names)
 
     runs = docs.mapInArrow(find_runs, ", ".join(f"{name} bigint" for name in names))
     marks = (runs.groupBy("mark").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low != high").select("mark"))
-    shared = (runs.select("mark", "id", "text_hash", "first").join(marks, "mark").groupBy("id", "text_hash")
-              .agg(F.sort_array(F.collect_set("first")).alias("firsts")).checkpoint())
-    bins = max(1, (shared.agg(F.sum(F.size("firsts"))).first()[0] or 0) // bin_runs)
+    path = job_dir(spark, "repeats", fresh=True)
+    runs.drop("low", "high").join(marks, "mark").write.parquet(path)
+    shared = spark.read.parquet(path)
+    bins = max(1, shared.count() // bin_runs)
+    place = F.struct("id", "text_hash", "first")
+    originals = (shared.groupBy("mark", "run", "n").agg(F.min(place).alias("a"), F.max(place).alias("b"))
+                 .select("a.*", "mark", "run", "n", (F.col("a") != F.col("b")).alias("copied")))
+    chosen = (originals.groupBy("id", "text_hash")
+              .agg(F.sort_array(F.collect_set(F.struct("first", "n", "mark", "run", "copied"))).alias("runs")))
 
     def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text_hash, text, firsts in zip(*(c.to_pylist() for c in batch.columns)):
-                data = text_bytes(text)
-                values, parts = units.values(data), units.parts(data.tobytes())
-                first, last, marks, _ = window_runs(values, window, mark)
-                chosen = np.searchsorted(first, np.array(firsts))
-                first, ends = first[chosen], last[chosen] + window
-                prefix = prefix_sums(values)
-                for m, name, a, b in zip(marks[chosen].tolist(), span_hashes(prefix, first, ends).view(np.int64).tolist(),
-                                         first.tolist(), ends.tolist()):
-                    content = units.glue.join(parts[a:b]) if units.glue else parts[a:b]
-                    rows.append((m, name, b - a, content, doc_id, text_hash, a))
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 7, types)],
-                                  names=["mark", "run", "n", "content", "id", "text_hash", "first"])
-
-    cut = (docs.join(shared, ["id", "text_hash"]).mapInArrow(
-        cut_runs, "mark bigint, run bigint, n bigint, content binary, id bigint, text_hash bigint, first bigint"))
-    place = F.struct("id", "text_hash", "first")
-    distinct = cut.groupBy("mark", "run", "n").agg(F.min(place).alias("a"), F.max(place).alias("b"), F.min("content").alias("content"))
+            for doc_id, text_hash, text, chosen in zip(*(c.to_pylist() for c in batch.columns)):
+                parts = units.parts(text_bytes(text).tobytes())
+                for r in chosen:
+                    content = parts[r["first"]:r["first"] + r["n"]]
+                    rows.append((r["mark"] % bins, r["mark"], r["run"], r["n"], doc_id, text_hash, r["first"], r["copied"],
+                                 units.glue.join(content) if units.glue else content))
+            types = (*[pa.int64()] * 7, pa.bool_(), pa.binary())
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 9, types)],
+                                  names=["bin", "mark", "run", "n", "id", "text_hash", "first", "copied", "content"])
 
     def match(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["id", "text_hash", "first"], ignore_index=True)
+        group = group.drop_duplicates(["mark", "run", "n"]).sort_values(["id", "text_hash", "first"], ignore_index=True)
         values = units.values(np.frombuffer(units.glue.join(group["content"]), dtype=np.uint8))
         ends = group["n"].to_numpy().cumsum()
         starts = ends - group["n"].to_numpy()
         found = matcher(values, starts)
         cuts = np.searchsorted(found, np.append(starts, len(values)))
         spans = [[{"a": a, "b": b} for a, b in spans_of(found[i:j] - s, window)] for i, j, s in zip(cuts, cuts[1:], starts)]
-        return group[["mark", "run", "n", "id", "text_hash", "first"]].assign(copied=group["copied"], spans=spans)
+        return group.drop(columns=["bin", "content"]).assign(spans=spans)
 
-    matched = (distinct.select(F.pmod("mark", F.lit(bins)).alias("bin"), "mark", "run", "n", "content", "a.*", (F.col("a") != F.col("b")).alias("copied"))
-               .groupBy("bin").applyInPandas(match, "mark bigint, run bigint, n bigint, id bigint, text_hash bigint, first bigint, "
-                                                    "copied boolean, spans array<struct<a:bigint,b:bigint>>").checkpoint())
+    fields = "mark bigint, run bigint, n bigint, id bigint, text_hash bigint, first bigint, copied boolean"
+    matched = (docs.join(chosen, ["id", "text_hash"]).mapInArrow(cut_runs, f"bin bigint, {fields}, content binary")
+               .groupBy("bin").applyInPandas(match, f"{fields}, spans array<struct<a:bigint,b:bigint>>").checkpoint())
     shifted = lambda spans: F.transform(spans, lambda s: F.struct((F.col("first") + s["a"]).alias("a"), (F.col("first") + s["b"]).alias("b")))
     whole = F.array(F.struct(F.lit(0).cast("bigint").alias("a"), F.col("n").alias("b")))
     once = matched if keep_first else matched.where("not copied")
     copies = matched.where("copied").select("mark", "run", "n", F.struct("id", "text_hash", "first").alias("original"))
-    again = cut.drop("content").join(copies, ["mark", "run", "n"])
+    again = shared.join(copies, ["mark", "run", "n"])
     again = again.where(place != F.col("original")) if keep_first else again
     found = (once.where(F.size("spans") > 0).select("id", "text_hash", shifted(F.col("spans")).alias("spans"))
              .unionByName(again.select("id", "text_hash", shifted(whole).alias("spans"))))
