@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from tessera.llm.hashing import mix, prefix_sums, span_hashes, text_bytes, window_hashes
+from tessera.llm.hashing import mix, window_hashes
 
 NUMBER = re.compile(r"[$€£+-]?[0-9][0-9.,:/-]*\w{0,3}%?")
 UNITS = frozenset("mm cm m km kg g mg l ml kmh mph lb lbs oz ft feet inch inches mile miles hour hours minute minutes "
@@ -45,8 +46,7 @@ class Codes(dict):
         elif bare in UNITS:
             code = UNIT_SLOT
         else:
-            data = text_bytes(bare)
-            code = int(span_hashes(prefix_sums(data), np.array([0]), np.array([len(data)]))[0]) | 4
+            code = xxh3_64_intdigest(bare.encode("utf-8", "surrogatepass")) | 4
         self[word] = code
         return code
 
