@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tessera.llm.numbering import number_rows
 
@@ -32,34 +34,46 @@ Bin = tuple[tuple[int, int], ...]
 class WordIds(dict):
     """Little-endian ids of each white-space word; the tokenizer never joins text across white space.
 
-    Words of ASCII letters go straight to the vocabulary's merge rules, all others through the whole
-    tokenizer. The table is emptied when it grows past ``limit`` words.
+    Words of Latin letters go straight to the vocabulary's merge rules, all others through the whole
+    tokenizer. The tables are emptied when they grow past ``limit`` words.
     """
 
-    LETTERS = re.compile(r"([A-Za-z]+)([.,]?)")
+    LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
     def __init__(self, path: str, limit: int = 700_000):
         super().__init__()
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
-        self.model = self.tokenizer.model
-        probe = "Plain Words"
-        self.direct = (self.tokenizer.encode(probe, add_special_tokens=False).ids
-                       == [t.id for w in probe.lower().split() for t in self.model.tokenize(w)])
+        self.model, self.pieces = self.tokenizer.model, {}
+        level = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.written = {i: level.pre_tokenize_str(chr(i))[0][0] for i in range(0xC0, 0x100)}
+        probe = ["Plain", "Wörter,", "Été."]
+        self.direct = all(self.plain_word(*self.LETTERS.fullmatch(w).groups()) == self.whole(w) for w in probe)
+
+    def whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def piece(self, text: str) -> bytes:
+        found = self.pieces.get(text)
+        if found is None:
+            if len(self.pieces) >= self.limit:
+                self.pieces.clear()
+            tokens = self.model.tokenize(text if text.isascii() else text.translate(self.written))
+            self.pieces[text] = found = array("I", [t.id for t in tokens]).tobytes()
+        return found
+
+    def plain_word(self, letters: str, end: str) -> bytes:
+        return self.piece(letters.lower()) + (self.piece(end) if end else b"")
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.limit:
             self.clear()
         plain = self.direct and self.LETTERS.fullmatch(word)
-        if plain:
-            ids = [t.id for part in plain.groups() if part for t in self.model.tokenize(part.lower())]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = found = np.array(ids, dtype="<u4").tobytes()
+        self[word] = found = self.plain_word(*plain.groups()) if plain else self.whole(word)
         return found
 
     def encode(self, text: str) -> bytes:
         if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # Python takes these for white space, the tokenizer doesn't
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            return self.whole(text)
         return b"".join(map(self.__getitem__, text.split()))
 
 
