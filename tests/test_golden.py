@@ -146,6 +146,13 @@ def test_positions_continue_from_snapshot(spark):
         (whole.quantity, whole.average_price, whole.trade_count)
 
 
+def test_a_trade_older_than_the_snapshot_changes_its_position(spark):
+    trades = _trades(spark, [("BUY", "4", "10"), ("BUY", "4", "20"), ("SELL", "10", "30"), ("BUY", "3", "25")])
+    first = risk.positions(trades.where(F.col("trade_id").isin(1, 3)))
+    snap = first.withColumn("as_of", F.lit(T0 + dt.timedelta(minutes=30)).cast("timestamp"))
+    assert risk.positions(trades, opening=snap).collect() == risk.positions(trades).collect()
+
+
 def _payments(spark, rows):
     return spark.createDataFrame(
         [(f"t{i:03d}", cust, Decimal(a) if a is not None else None, cat, T0 + dt.timedelta(minutes=m), status)
