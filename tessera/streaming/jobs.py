@@ -2,9 +2,8 @@
 
 Each runner reads a stream with a fixed schema, applies the same transform the
 batch job uses, and writes through a checkpoint, so a stopped run resumes where
-it left off. Sinks that are not naturally idempotent write inside
-``foreachBatch`` keyed by transaction id or batch id, so a batch replayed after
-a failure adds nothing twice.
+it left off. A batch replayed after a failure replaces what it wrote, or repeats
+rows that reading the store removes.
 """
 
 from __future__ import annotations
@@ -52,19 +51,25 @@ def file_records(spark: SparkSession, folder: str, schema: StructType | None = N
 
 
 def ingest_payment_batch(batch: DataFrame, batch_id: int, store: str, quarantine_dir: str) -> None:
-    """Decode one micro-batch: quarantine bad messages, append payments not stored yet."""
-    spark = batch.sparkSession
+    """Decode one micro-batch: quarantine bad messages, append the payments; ``stored_payments`` settles repeats."""
     decoded = messages.decode_payments(batch).cache()
     (messages.quarantine(decoded).withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
      .parquet(quarantine_dir))
-    fresh = messages.first_delivery(decoded.where(F.col("error").isNull()))
-    stored = spark.read.schema(store_schema()).parquet(store).select("transaction_id")
-    fresh.join(stored, "transaction_id", "left_anti").select(*store_schema().fieldNames()) \
+    messages.first_delivery(decoded.where(F.col("error").isNull())).select(*store_schema().fieldNames()) \
         .write.mode("append").parquet(store)
     decoded.unpersist()
 
 
+def stored_payments(spark: SparkSession, store: str) -> DataFrame:
+    """Each payment of the store once, as delivered at its smallest (partition, offset).
+
+    A batch only appends, so ingest never reads what is stored. Deliveries that came in other batches,
+    and batches replayed after a failure, are settled here.
+    """
+    return messages.first_delivery(spark.read.schema(store_schema()).parquet(store))
+
+
 def run_payment_ingest(spark: SparkSession, records: DataFrame, store: str, quarantine_dir: str,
                        checkpoint: str, available_now: bool = True, processing_time: str | None = None):
     """Stream raw payment messages into the payments store; returns the finished (or running) query."""

@@ -42,16 +42,23 @@ def test_payment_ingest_resumes_without_duplicates(spark, sf001):
     jobs.run_payment_ingest(spark, jobs.file_records(spark, source, max_files=1), store, quarantine_dir, ck)
     jobs.run_payment_ingest(spark, jobs.file_records(spark, source, max_files=1), store, quarantine_dir, ck)
 
-    stored = spark.read.parquet(store)
+    stored = jobs.stored_payments(spark, store)
     decoded = messages.decode_payments(raw)
-    expected = messages.first_delivery(decoded.where(F.col("error").isNull()))
-    assert stored.count() == stored.select("transaction_id").distinct().count()
-    assert sorted(r[0] for r in stored.select("transaction_id").collect()) == \
-        sorted(r[0] for r in expected.select("transaction_id").collect())
+    expected = messages.first_delivery(decoded.where(F.col("error").isNull())).select(stored.columns)
+    assert stored.count() == expected.count() > 0
+    assert stored.exceptAll(expected).isEmpty()
     bad = spark.read.parquet(quarantine_dir)
     assert bad.count() == decoded.where(F.col("error").isNotNull()).count()
 
 
+def test_a_smaller_offset_that_arrives_later_wins(spark):
+    store = os.path.join(tempfile.mkdtemp(prefix="offsets-"), "store")
+    row = lambda offset, status: ("t1", "1", None, "EUR", "shop", "m", None, status, "card", None, 0, offset)
+    for offset, status in ((7, "COMPLETED"), (3, "PENDING"), (3, "PENDING")):
+        spark.createDataFrame([row(offset, status)], jobs.store_schema()).write.mode("append").parquet(store)
+    assert [(r.kafka_offset, r.status) for r in jobs.stored_payments(spark, store).collect()] == [(3, "PENDING")]
+
+
 def test_candle_stream_equals_batch(spark, sf001):
     work = tempfile.mkdtemp(prefix="candles-")
     trades = read_table(spark, sf001, "trades")
