@@ -177,8 +177,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, part_s
     classes = keyed.groupBy(*same).agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
     copies = keyed.join(classes, same).select(F.col("doc_id").alias("a"), "b").where("a != b")
 
-    # One shuffle serves the grouping and the join back. A row is two numbers, and equal sets send theirs once a task.
-    keys = neighbour_keys(docs, shingle, percent).repartition("key")
+    # One shuffle serves the grouping and the join back: Spark reuses it as both ask for the same rows, hence the
+    # filter that the joins imply. A row is two numbers, and equal sets send theirs once a task.
+    keys = neighbour_keys(docs, shingle, percent).where("key is not null and doc_id is not null").repartition("key")
     blocks = keys.groupBy("key").agg(F.min("doc_id").alias("block"), F.max("doc_id").alias("last")).where("block < last")
     sizes = keyed.groupBy("doc_id").agg(F.sum("n_shingles").alias("n"))
     members = keys.join(blocks.drop("last"), "key").select("block", "doc_id").distinct().join(sizes, "doc_id").checkpoint()
