@@ -14,10 +14,9 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from heapq import merge
-from itertools import groupby
 from math import log
 
 import numpy as np
@@ -37,31 +36,21 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     return np.unique(window_hashes(words, min(size, max(len(words), 1))))
 
 
-def required_overlap(a: int, b: int, percent: int) -> int:
-    """The smallest intersection of sets of sizes a and b with ``100 * intersection >= percent * union``."""
+def required_overlap(a: int, b: np.ndarray, percent: int) -> np.ndarray:
+    """The smallest intersections of a set of size a and sets of sizes b with ``100 * intersection >= percent * union``."""
     return -(-percent * (a + b) // (100 + percent))
 
 
-class Forest:
-    """Union-find over positions, with path halving."""
-
-    def __init__(self, n: int):
-        self.parent = list(range(n))
-
-    def root(self, i: int) -> int:
-        while self.parent[i] != i:
-            self.parent[i] = i = self.parent[self.parent[i]]
-        return i
-
-    def join(self, i: int, j: int) -> bool:
-        i, j = self.root(i), self.root(j)
-        self.parent[max(i, j)] = min(i, j)
-        return i != j
-
-
 def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Pairs of positions that connect every component of sets linked at ``percent`` similarity."""
-    order = sorted(range(len(sets)), key=lambda i: (len(sets[i]), i))
+    """Pairs of positions that connect every component of sets linked at ``percent`` similarity.
+
+    A query is compared with all sets of a fitting size outside its component that were no query yet. Sets in
+    the largest component so far wait: once every set outside it was a query, no link between components
+    can be missing. Many near copies of one text thus need few queries.
+    """
+    order = sorted((i for i in range(len(sets)) if len(sets[i])), key=lambda i: (len(sets[i]), i))
+    if len(order) < 2:
+        return []
     sizes = [len(sets[i]) for i in order]
     values = np.concatenate([sets[i] for i in order])
     owners = np.repeat(np.arange(len(order)), sizes)
@@ -69,42 +58,42 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     owners_sorted = owners[by_value]
     first = np.flatnonzero(np.concatenate([[True], np.diff(values[by_value]) != 0]))
     ends = np.append(first[1:], len(values))
+    lengths = ends - first
     list_of = np.empty(len(values), dtype=np.int64)
-    list_of[by_value] = np.repeat(np.arange(len(first)), ends - first)
+    list_of[by_value] = np.repeat(np.arange(len(first)), lengths)
     offsets = np.concatenate([[0], np.cumsum(sizes)])
-    forest, found, lists = Forest(len(order)), [], {}
-
-    for query, size in enumerate(sizes):
-        if not size:
-            continue
-        smallest = bisect_left(sizes, -(-percent * size // 100))
-        if smallest >= query:
-            continue
-        mine = list_of[offsets[query]:offsets[query + 1]]
-        mine = mine[(ends - first)[mine] > 1]
+    size_of, found = np.array(sizes), []
+    component, unasked = np.arange(len(order)), np.ones(len(order), dtype=bool)
+
+    def search(query: int) -> None:
+        size = sizes[query]
         need = -(-percent * size // 100)
+        mine = list_of[offsets[query]:offsets[query + 1]]
+        mine = mine[lengths[mine] > 1]
         if len(mine) < need:
-            continue
-        mine = mine[np.argsort((ends - first)[mine], kind="stable")].tolist()
-        for k in mine:
-            if k not in lists:
-                lists[k] = owners_sorted[first[k]:ends[k]].tolist()
-        n_long = min(need - 1, int(need / (0.01 * log(len(lists[mine[-1]])) + 1)))
-        short, long = [lists[k] for k in mine[:len(mine) - n_long]], [lists[k] for k in mine[len(mine) - n_long:]]
-        windows = (x[bisect_left(x, smallest):bisect_left(x, query)] for x in short)
-        counts = [(sum(1 for _ in same), other) for other, same in groupby(merge(*filter(None, windows)))]
-        for seen, other in sorted(counts, reverse=True):
-            wanted = required_overlap(size, sizes[other], percent)
-            if seen + n_long < wanted or forest.root(query) == forest.root(other):
-                continue
-            for left, x in zip(range(n_long, 0, -1), long):
-                if seen >= wanted or seen + left < wanted:
-                    break
-                at = bisect_left(x, other)
-                seen += at < len(x) and x[at] == other
-            if seen >= wanted:
-                forest.join(query, other)
-                found.append((order[query], order[other]))
+            return
+        wanted = unasked & (component != component[query])
+        wanted[:bisect_left(sizes, need)] = wanted[bisect_right(sizes, 100 * size // percent):] = False
+        mine = mine[np.argsort(lengths[mine], kind="stable")]
+        n_long = min(need - 1, int(need / (0.01 * log(lengths[mine[-1]]) + 1)))
+        lists = [owners_sorted[first[k]:ends[k]] for k in mine.tolist()]
+        short = (x[wanted[x]].tolist() for x in lists[:len(lists) - n_long])
+        others, seen = np.unique(np.fromiter(merge(*filter(None, short)), dtype=np.int64), return_counts=True)
+        overlap = required_overlap(size, size_of[others], percent)
+        for left, x in zip(range(n_long, 0, -1), lists[len(lists) - n_long:]):
+            near = seen + left >= overlap
+            if not near.any():
+                return
+            others, seen, overlap = others[near], seen[near], overlap[near]
+            seen = seen + (x[np.minimum(x.searchsorted(others), len(x) - 1)] == others)
+        others = others[seen >= overlap]
+        joined, one_each = np.unique(component[others], return_index=True)
+        found.extend((order[query], order[other]) for other in others[one_each].tolist())
+        component[np.isin(component, joined)] = component[query]
+
+    while len(rest := np.flatnonzero(unasked & (component != np.bincount(component).argmax()))):
+        unasked[rest[0]] = False
+        search(int(rest[0]))
     return found
 
 
