@@ -246,14 +246,18 @@ def spending_limit_alerts(tx: DataFrame, accounts: DataFrame, default_daily="500
 
 
 def transaction_notices(tx: DataFrame, large=5000) -> DataFrame:
-    """One row per reason: large amount, foreign category, or first completed use of a category."""
-    seen = prefix_before(tx, [KEY, "category"], TS, ID,
-                         sums={"_prior": F.when(_completed(), F.lit(1)).otherwise(F.lit(0))},
-                         bucket_seconds=30 * DAY)
+    """One row per reason: large amount, foreign category, or first completed use of a category.
+
+    The first completed payment per customer and category is one small aggregate, so a customer with
+    very many payments is spread over tasks.
+    """
+    order = F.struct(TS, ID)
+    firsts = tx.where(_completed() & F.col("category").isNotNull()).groupBy(KEY, "category").agg(F.min(order).alias("_first"))
+    seen = tx.join(firsts, [KEY, "category"], "left")
     reasons = F.array(
         F.when(F.col(AMT) > large, F.lit("LARGE_TRANSACTION")),
         F.when(is_foreign(), F.lit("FOREIGN_TRANSACTION")),
-        F.when(F.col("category").isNotNull() & (F.col("_prior") == 0), F.lit("NEW_CATEGORY")))
+        F.when(F.col("category").isNotNull() & (F.col("_first").isNull() | (order <= F.col("_first"))), F.lit("NEW_CATEGORY")))
     return seen.select(ID, KEY, F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"))
 
 

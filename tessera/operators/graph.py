@@ -54,7 +54,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, rounds: int = 10, reset: flo
     spark = vertices.sparkSession
     ensure_checkpoint_dir(spark)
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    weighted = edges.select("src", "dst").join(out_deg, "src").withColumn("w", 1.0 / F.col("out")).drop("out")
+    weighted = edges.select("src", "dst").join(out_deg, "src").withColumn("w", 1.0 / F.col("out")).drop("out").checkpoint()
     ids = vertices.select(F.col("id").alias("vertex"))
     ranks = ids.withColumn("rank", F.lit(1.0))
     for i in range(rounds):

@@ -96,7 +96,7 @@ def enrich_trades_asof(trades: DataFrame, books: DataFrame) -> DataFrame:
     quote = F.struct(F.col("snapshot_ts").alias("quote_ts"), first_level_price("bids").alias("bid"),
                      first_level_price("asks").alias("ask"))
     joined = asof_join(trades, books, ["symbol"], "trade_ts", ["trade_id"], "snapshot_ts", ["sequence"], quote,
-                       out="q")
+                       out="q", bucket_seconds=600)
     return (joined.withColumn("amount", notional().cast("decimal(37,16)"))
             .withColumn("quote_ts", F.col("q.quote_ts")).withColumn("bid", F.col("q.bid"))
             .withColumn("ask", F.col("q.ask")).withColumn("enriched", F.col("q").isNotNull()))

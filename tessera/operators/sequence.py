@@ -158,7 +158,7 @@ def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_ts: str, le
               right_order: list[str], value: Column, out: str = "asof", bucket_seconds: int = 86_400) -> DataFrame:
     """For each left row, ``value`` of the latest right row with ``right_ts <= left_ts`` (same ``by``).
 
-    Left and right rows are unioned into one time line per ``(by, day)``; each
+    Left and right rows are unioned into one time line per ``by`` and bucket; each
     bucket starts with the last right row of all earlier buckets, taken from a
     small per-bucket summary, and a running ``last(ignorenulls)`` carries the
     current right row to every left row. No inequality join is planned.

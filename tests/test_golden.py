@@ -265,3 +265,20 @@ def test_csv_keeps_spaces(spark, tmp_path):
     rows = [(1, " a "), (2, "b "), (3, None)]
     files.write_csv(spark.createDataFrame(rows, "i int, t string"), str(tmp_path / "t"))
     assert sorted(map(tuple, files.read_csv(spark, str(tmp_path / "t"), schema="i int, t string").collect())) == rows
+
+
+def test_notices_of_one_dominant_customer(spark):
+    """New categories agree with a plain loop when nearly all payments are one customer's; ties and nulls included."""
+    rng = random.Random(3)
+    rows = [(f"t{i:04}", 1 if i % 20 else 2, Decimal(10), rng.choice(["food", "fuel", "toys", None]),
+             T0 + dt.timedelta(minutes=rng.randrange(300)), rng.choice(["COMPLETED", "PENDING", None])) for i in range(400)]
+    tx = spark.createDataFrame(rows, "transaction_id string, customer_id bigint, amount decimal(15,2), category string, "
+                                     "event_ts timestamp, status_norm string")
+    used, expected = set(), set()
+    for name, customer, _, category, _, status in sorted(rows, key=lambda r: (r[4], r[0])):
+        if category and (customer, category) not in used:
+            expected.add((name, customer, "NEW_CATEGORY"))
+        if status == "COMPLETED":
+            used.add((customer, category))
+    got = [tuple(r) for r in fraud.transaction_notices(tx).collect()]
+    assert len(got) == len(expected) and set(got) == expected
