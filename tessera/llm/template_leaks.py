@@ -3,7 +3,8 @@
 Text becomes a template: numbers, capitalised words and measuring units turn into typed
 placeholders. Windows of template tokens are hash-joined with those of the benchmark items. A run
 of matching windows counts only when its slots agree: each original value stands for one value of
-the document throughout, and the other way round.
+the document throughout, and the other way round. Capitals mark names only in normal writing, so
+windows are also compared in lower case without name placeholders, and word for word.
 """
 
 from __future__ import annotations
@@ -24,10 +25,13 @@ UNITS = frozenset("mm cm m km kg g mg l ml kmh mph lb lbs oz ft feet inch inches
                   "second seconds day days week weeks month months year years dollar dollars euro euros percent".split())
 EDGES = ".,;:!?\"'()[]{}<>|#*$%&"
 
-#: Codes of the placeholders; every other token has the hash of its letters.
-NUMBER_SLOT, NAME_SLOT, UNIT_SLOT = 1, 2, 3
+#: Kinds of words, kept in the lowest three bits of their codes; the other bits hash the word in lower case.
+NUMBER_WORD, UNIT_WORD, CAPITAL_UNIT, NAME_WORD, PLAIN_WORD = range(1, 6)
 
-WINDOWS = "window bigint, doc_id bigint, text_hash bigint, position int, slots array<string>, n_windows int"
+#: Placeholder of each kind (0 keeps the word): all placeholders, no names, and none.
+VIEWS = np.array([[0, 1, 2, 3, 3, 0], [0, 1, 2, 2, 0, 0], [0, 0, 0, 0, 0, 0]], dtype=np.uint64)
+
+WINDOWS = "window bigint, view int, doc_id bigint, text_hash bigint, position int, slots array<string>, n_windows int"
 
 
 class Codes(dict):
@@ -39,14 +43,15 @@ class Codes(dict):
         bare = word.strip(EDGES)
         if not bare:
             code = 0
-        elif NUMBER.fullmatch(bare):
-            code = NUMBER_SLOT
-        elif bare[0].isupper():
-            code = NAME_SLOT
-        elif bare in UNITS:
-            code = UNIT_SLOT
         else:
-            code = xxh3_64_intdigest(bare.encode("utf-8", "surrogatepass")) | 4
+            small = bare.lower()
+            if NUMBER.fullmatch(bare):
+                kind = NUMBER_WORD
+            elif bare[0].isupper():
+                kind = CAPITAL_UNIT if small in UNITS else NAME_WORD
+            else:
+                kind = UNIT_WORD if small in UNITS else PLAIN_WORD
+            code = xxh3_64_intdigest(small.encode("utf-8", "surrogatepass")) & ~7 | kind
         self[word] = code
         return code
 
@@ -54,35 +59,58 @@ class Codes(dict):
 CODES = Codes()
 
 
-def template(text: str | None) -> tuple[list[str], np.ndarray]:
-    """Words that are more than punctuation, and their template codes."""
+def word_codes(text: str | None) -> tuple[list[str], np.ndarray]:
+    """Words that are more than punctuation, and their codes."""
     words = (text or "").split()
     codes = np.fromiter(map(CODES.__getitem__, words), dtype=np.uint64, count=len(words))
     kept = np.flatnonzero(codes)
     return (words if len(kept) == len(words) else [words[i] for i in kept]), codes[kept]
 
 
+class Known:
+    """A set of hashes; a table by their first bits spares most others the binary search."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes, self.bits = np.sort(hashes), max(16, min(26, len(hashes).bit_length() + 4))
+        self.table = np.zeros(1 << self.bits, dtype=bool)
+        self.table[self.slot(self.hashes)] = True
+
+    def slot(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes.view(np.uint64) >> np.uint64(64 - self.bits)
+
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        """Where ``hashes`` holds a member."""
+        at = np.flatnonzero(self.table[self.slot(hashes)])
+        if not len(at):
+            return at
+        found = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
+        return at[self.hashes[found] == hashes[at]]
+
+
 def template_windows(docs: DataFrame, window: int, min_literals: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """Windows with at least ``min_literals`` plain words, as ``WINDOWS``; ``wanted`` (sorted) limits them to known hashes."""
-    shared = None if wanted is None else docs.sparkSession.sparkContext.broadcast(wanted)
+    """Windows of every view with at least ``min_literals`` words kept, as ``WINDOWS``; ``wanted`` limits them to known hashes."""
+    shared = None if wanted is None else docs.sparkSession.sparkContext.broadcast(Known(wanted))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc_id, text_hash, text in zip(*(c.to_pylist() for c in batch.columns)):
-                words, codes = template(text)
-                hashes = window_hashes(mix(codes), window).view(np.int64)
-                literals = np.concatenate([[0], np.cumsum(codes > UNIT_SLOT)])
-                plain = literals[window:] - literals[:-window] >= min_literals if len(hashes) else np.zeros(0, dtype=bool)
-                n = int(plain.sum())
-                if shared is not None and len(shared.value):
-                    at = np.minimum(np.searchsorted(shared.value, hashes), len(shared.value) - 1)
-                    plain = plain & (shared.value[at] == hashes)
-                for i in np.flatnonzero(plain).tolist():
-                    slots = [words[j].strip(EDGES) for j in range(i, i + window) if codes[j] <= UNIT_SLOT]
-                    rows.append((int(hashes[i]), doc_id, text_hash, i, slots, n))
-            columns = list(zip(*rows)) or [[]] * 6
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.string()), pa.int32())
+                words, codes = word_codes(text)
+                kinds = (codes & np.uint64(7)).astype(np.int64)
+                for view, placeholders in enumerate(VIEWS):
+                    slot = placeholders[kinds]
+                    tokens = np.where(slot > 0, slot, codes | np.uint64(7)) + np.uint64(view << 3)
+                    hashes = window_hashes(mix(tokens), window).view(np.int64)
+                    at = np.arange(len(hashes)) if shared is None else shared.value.places(hashes)
+                    if not len(at):
+                        continue
+                    literals = np.concatenate([[0], np.cumsum(slot == 0)])
+                    at = at[literals[at + window] - literals[at] >= min_literals]
+                    for i in at.tolist():
+                        slots = [words[j].strip(EDGES).lower() for j in range(i, i + window) if slot[j]]
+                        rows.append((int(hashes[i]), view, doc_id, text_hash, i, slots, len(at)))
+            columns = list(zip(*rows)) or [[]] * 7
+            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.string()), pa.int32())
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=[c.split()[0] for c in WINDOWS.split(", ")])
 
     return docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text"), "text").mapInArrow(scan, WINDOWS)
@@ -93,19 +121,19 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10, min_literals
     """Documents that hold a benchmark item: ``doc_id``, ``text_hash``, ``item_id``, ``share`` and ``changed_slots``.
 
     ``items`` has ``item_id`` and ``text``. ``share`` is the part of the item's windows found with
-    consistent slots. Items or documents shorter than a window, null texts and empty tables give no
+    consistent slots, in the view that finds most. Items or documents shorter than a window, null texts and empty tables give no
     rows; repeated rows give one. Up to ``max_broadcast`` item windows (8 bytes each) go to the scan, which
     then sends on matching windows only; beyond that all windows are joined, with the same result.
     """
     known = (template_windows(items.select(F.col("item_id").alias("doc_id"), "text"), window, min_literals)
-             .select("window", F.col("doc_id").alias("item_id"), F.col("position").alias("at"),
+             .select("window", "view", F.col("doc_id").alias("item_id"), F.col("position").alias("at"),
                      F.col("slots").alias("original"), F.col("n_windows").alias("of")).distinct())
     hashes = known.select("window").distinct()
     wanted = None
     if hashes.count() <= max_broadcast:
-        wanted = np.sort(np.array([row.window for row in hashes.toLocalIterator()], dtype=np.int64))
-    pairs = template_windows(docs, window, min_literals, wanted).drop("n_windows").join(known, "window")
-    document = ["doc_id", "text_hash", "item_id", "of"]
+        wanted = np.array([row.window for row in hashes.toLocalIterator()], dtype=np.int64)
+    pairs = template_windows(docs, window, min_literals, wanted).drop("n_windows", "view").join(known, "window")
+    document = ["doc_id", "text_hash", "item_id", "view", "of"]
     values = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("original", "slots"))))
     runs = (pairs.groupBy(*document, (F.col("position") - F.col("at")).alias("shift"))
             .agg(F.collect_set("at").alias("places"), values.alias("values")))
@@ -114,8 +142,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10, min_literals
     changed = F.size(F.filter("values", lambda v: v["original"] != v["slots"]))
     found = runs.where(agree).groupBy(*document).agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n"), F.max(changed).alias("changed_slots"))
-    return (found.withColumn("share", F.col("n") / F.col("of")).where(F.col("share") >= min_share)
-            .select("doc_id", "text_hash", "item_id", "share", "changed_slots"))
+    best = F.max(F.struct((F.col("n") / F.col("of")).alias("share"), (-F.col("changed_slots")).alias("same"))).alias("best")
+    return (found.groupBy("doc_id", "text_hash", "item_id").agg(best).where(F.col("best.share") >= min_share)
+            .select("doc_id", "text_hash", "item_id", "best.share", (-F.col("best.same")).alias("changed_slots")))
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:

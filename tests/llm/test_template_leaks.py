@@ -21,3 +21,13 @@ def test_leaks_need_consistent_slots(spark):
     assert kept.columns == docs.columns
     assert {(r.doc_id, r.text) for r in kept.collect()} >= {(4, CLEAN), (5, None), (6, ""), (1, CLEAN)}
     assert without_leaks(docs, items.limit(0)).count() == len(rows) and find_leaks(docs.limit(0), items).count() == 0
+
+
+def found_items(spark, texts, items):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    return {(r.doc_id, r.item_id): r for r in find_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")).collect()}
+
+
+def test_copies_in_capitals(spark):
+    found = found_items(spark, [f"{CLEAN} {ITEM.upper()}", ITEM.upper().replace("12 KM", "15 KM"), CLEAN.upper()], [ITEM])
+    assert {k: (r.share, r.changed_slots) for k, r in found.items()} == {(0, 0): (1, 0), (1, 0): (1, 1)}
