@@ -1,9 +1,9 @@
 """Benchmark questions in documents, also when their numbers, names or units were exchanged.
 
 Text becomes a template: numbers, capitalised words and measuring units turn into typed
-placeholders. Windows of template tokens are hash-joined with those of the benchmark items. A run
-of matching windows counts only when its slots agree: each original value stands for one value of
-the document throughout, and the other way round. Capitals mark names only in normal writing, so
+placeholders. Windows of template tokens are hash-joined with those of the benchmark items. In a run
+of matching windows each original value should stand for one value of the document; a window counts
+by the share of its slots that keep to this. Capitals mark names only in normal writing, so
 windows are also compared in lower case without name placeholders, and word for word.
 """
 
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -120,8 +120,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10, min_literals
                max_broadcast: int = 4_000_000) -> DataFrame:
     """Documents that hold a benchmark item: ``doc_id``, ``text_hash``, ``item_id``, ``share`` and ``changed_slots``.
 
-    ``items`` has ``item_id`` and ``text``. ``share`` is the part of the item's windows found with
-    consistent slots, in the view that finds most. Items or documents shorter than a window, null texts and empty tables give no
+    ``items`` has ``item_id`` and ``text``. ``share`` is the part of the item's windows found, each
+    weighed by its consistent slots, in the view that finds most. Items or documents shorter than a window, null texts and empty tables give no
     rows; repeated rows give one. Up to ``max_broadcast`` item windows (8 bytes each) go to the scan, which
     then sends on matching windows only; beyond that all windows are joined, with the same result.
     """
@@ -134,14 +134,17 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10, min_literals
         wanted = np.array([row.window for row in hashes.toLocalIterator()], dtype=np.int64)
     pairs = template_windows(docs, window, min_literals, wanted).drop("n_windows", "view").join(known, "window")
     document = ["doc_id", "text_hash", "item_id", "view", "of"]
-    values = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("original", "slots"))))
-    runs = (pairs.groupBy(*document, (F.col("position") - F.col("at")).alias("shift"))
-            .agg(F.collect_set("at").alias("places"), values.alias("values")))
-    distinct = lambda field: F.size(F.array_distinct(F.transform("values", lambda v: v[field])))
-    agree = (distinct("original") == F.size("values")) & (distinct("slots") == F.size("values"))
-    changed = F.size(F.filter("values", lambda v: v["original"] != v["slots"]))
-    found = runs.where(agree).groupBy(*document).agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n"), F.max(changed).alias("changed_slots"))
+    run = [*document, "shift"]
+    slots = (pairs.repartition("doc_id", "text_hash", "item_id").withColumn("shift", F.col("position") - F.col("at"))
+             .select(*run, "at", F.explode_outer(F.arrays_zip("original", "slots")).alias("v")).select(*run, "at", "v.*"))
+    votes = F.count(F.lit(1)).over(Window.partitionBy(*run, "original", "slots"))
+    usual = F.max(F.struct("votes", "slots")).over(Window.partitionBy(*run, "original"))["slots"]
+    changed = F.when(F.col("original") != F.col("slots"), F.struct("original", "slots"))
+    windows = (slots.withColumn("votes", votes).withColumn("agrees", F.coalesce((F.col("slots") == usual).cast("double"), F.lit(1.0)))
+               .groupBy(*run, "at").agg(F.avg("agrees").alias("agreement"), F.collect_set(changed).alias("changed")))
+    closest = F.max_by("changed", F.struct("agreement", -F.size("changed")))
+    found = (windows.groupBy(*document, "at").agg(F.max("agreement").alias("agreement"), closest.alias("changed"))
+             .groupBy(*document).agg(F.sum("agreement").alias("n"), F.size(F.array_distinct(F.flatten(F.collect_list("changed")))).alias("changed_slots")))
     best = F.max(F.struct((F.col("n") / F.col("of")).alias("share"), (-F.col("changed_slots")).alias("same"))).alias("best")
     return (found.groupBy("doc_id", "text_hash", "item_id").agg(best).where(F.col("best.share") >= min_share)
             .select("doc_id", "text_hash", "item_id", "best.share", (-F.col("best.same")).alias("changed_slots")))

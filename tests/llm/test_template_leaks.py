@@ -31,3 +31,12 @@ def found_items(spark, texts, items):
 def test_copies_in_capitals(spark):
     found = found_items(spark, [f"{CLEAN} {ITEM.upper()}", ITEM.upper().replace("12 KM", "15 KM"), CLEAN.upper()], [ITEM])
     assert {k: (r.share, r.changed_slots) for k, r in found.items()} == {(0, 0): (1, 0), (1, 0): (1, 1)}
+
+
+def test_clashing_values_keep_the_rest_of_a_question(spark):
+    """The second text gives two numbers the same new value, the third gives one number two new values."""
+    item = ITEM.replace("4 hours", "3 hours")
+    found = found_items(spark, [CLEAN, CHANGED.replace("6 days", "5 days"), CHANGED], [ITEM, item])
+    assert found[1, 0].share == 1 and found[1, 1].share == 1
+    assert found[2, 0].share == 1 and 0.8 < found[2, 1].share < 1
+    assert not {(0, 0), (0, 1)} & set(found)
