@@ -31,7 +31,7 @@ NUMBER_WORD, UNIT_WORD, CAPITAL_UNIT, NAME_WORD, PLAIN_WORD = range(1, 6)
 #: Placeholder of each kind (0 keeps the word): all placeholders, no names, and none.
 VIEWS = np.array([[0, 1, 2, 3, 3, 0], [0, 1, 2, 2, 0, 0], [0, 0, 0, 0, 0, 0]], dtype=np.uint64)
 
-WINDOWS = "window bigint, view int, doc_id bigint, text_hash bigint, position int, slots array<string>, n_windows int"
+WINDOWS = "window bigint, size int, view int, doc_id bigint, text_hash bigint, position int, slots array<string>, n_windows int"
 
 
 class Codes(dict):
@@ -87,8 +87,13 @@ class Known:
         return at[self.hashes[found] == hashes[at]]
 
 
-def template_windows(docs: DataFrame, window: int, min_literals: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """Windows of every view with at least ``min_literals`` words kept, as ``WINDOWS``; ``wanted`` limits them to known hashes."""
+def template_windows(docs: DataFrame, window: int, min_literals: int, sizes: list[int] | None = None,
+                     wanted: np.ndarray | None = None) -> DataFrame:
+    """Windows of every view with at least ``min_literals`` words kept, as ``WINDOWS``.
+
+    They have the given ``sizes``, or else ``window`` words, or all words of a shorter text. ``wanted`` limits
+    them to known hashes.
+    """
     shared = None if wanted is None else docs.sparkSession.sparkContext.broadcast(Known(wanted))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,18 +104,17 @@ def template_windows(docs: DataFrame, window: int, min_literals: int, wanted: np
                 kinds = (codes & np.uint64(7)).astype(np.int64)
                 for view, placeholders in enumerate(VIEWS):
                     slot = placeholders[kinds]
-                    tokens = np.where(slot > 0, slot, codes | np.uint64(7)) + np.uint64(view << 3)
-                    hashes = window_hashes(mix(tokens), window).view(np.int64)
-                    at = np.arange(len(hashes)) if shared is None else shared.value.places(hashes)
-                    if not len(at):
-                        continue
+                    tokens = mix(np.where(slot > 0, slot, codes | np.uint64(7)) + np.uint64(view << 3))
                     literals = np.concatenate([[0], np.cumsum(slot == 0)])
-                    at = at[literals[at + window] - literals[at] >= min_literals]
-                    for i in at.tolist():
-                        slots = [words[j].strip(EDGES).lower() for j in range(i, i + window) if slot[j]]
-                        rows.append((int(hashes[i]), view, doc_id, text_hash, i, slots, len(at)))
-            columns = list(zip(*rows)) or [[]] * 7
-            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.string()), pa.int32())
+                    for size in [min(window, len(words))] if sizes is None else sizes:
+                        hashes = window_hashes(tokens, size).view(np.int64) if size else np.zeros(0, dtype=np.int64)
+                        at = np.arange(len(hashes)) if shared is None else shared.value.places(hashes)
+                        at = at[literals[at + size] - literals[at] >= min_literals]
+                        for i in at.tolist():
+                            slots = [words[j].strip(EDGES).lower() for j in range(i, i + size) if slot[j]]
+                            rows.append((int(hashes[i]), size, view, doc_id, text_hash, i, slots, len(at)))
+            columns = list(zip(*rows)) or [[]] * 8
+            types = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.string()), pa.int32())
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=[c.split()[0] for c in WINDOWS.split(", ")])
 
     return docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text"), "text").mapInArrow(scan, WINDOWS)
@@ -121,18 +125,19 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10, min_literals
     """Documents that hold a benchmark item: ``doc_id``, ``text_hash``, ``item_id``, ``share`` and ``changed_slots``.
 
     ``items`` has ``item_id`` and ``text``. ``share`` is the part of the item's windows found, each
-    weighed by its consistent slots, in the view that finds most. Items or documents shorter than a window, null texts and empty tables give no
-    rows; repeated rows give one. Up to ``max_broadcast`` item windows (8 bytes each) go to the scan, which
+    weighed by its consistent slots, in the view that finds most. An item shorter than ``window`` words is one window of its own length. Items with fewer than
+    ``min_literals`` words, null texts and empty tables give no rows; repeated rows give one. Up to ``max_broadcast`` item windows (8 bytes each) go to the scan, which
     then sends on matching windows only; beyond that all windows are joined, with the same result.
     """
     known = (template_windows(items.select(F.col("item_id").alias("doc_id"), "text"), window, min_literals)
-             .select("window", "view", F.col("doc_id").alias("item_id"), F.col("position").alias("at"),
+             .select("window", "size", "view", F.col("doc_id").alias("item_id"), F.col("position").alias("at"),
                      F.col("slots").alias("original"), F.col("n_windows").alias("of")).distinct())
     hashes = known.select("window").distinct()
+    sizes = sorted(row.size for row in known.select("size").distinct().collect())
     wanted = None
     if hashes.count() <= max_broadcast:
         wanted = np.array([row.window for row in hashes.toLocalIterator()], dtype=np.int64)
-    pairs = template_windows(docs, window, min_literals, wanted).drop("n_windows", "view").join(known, "window")
+    pairs = template_windows(docs, window, min_literals, sizes, wanted).drop("n_windows", "view").join(known, ["window", "size"])
     document = ["doc_id", "text_hash", "item_id", "view", "of"]
     run = [*document, "shift"]
     slots = (pairs.repartition("doc_id", "text_hash", "item_id").withColumn("shift", F.col("position") - F.col("at"))

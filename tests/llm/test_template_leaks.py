@@ -40,3 +40,10 @@ def test_clashing_values_keep_the_rest_of_a_question(spark):
     assert found[1, 0].share == 1 and found[1, 1].share == 1
     assert found[2, 0].share == 1 and 0.8 < found[2, 1].share < 1
     assert not {(0, 0), (0, 1)} & set(found)
+
+
+def test_items_shorter_than_a_window(spark):
+    question = "What is the capital city of France?"
+    found = found_items(spark, [question, f"{CLEAN}. {question} {CLEAN}", f"{CLEAN} the capital city of France", CLEAN],
+                        [question, "How many legs do 3 dogs have?", "too short", ITEM])
+    assert {k: r.share for k, r in found.items()} == {(0, 0): 1, (1, 0): 1}
