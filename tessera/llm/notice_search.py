@@ -60,7 +60,7 @@ def prepare(notices: dict[str, str], error_share: float = 0.08) -> list[Notice]:
         k = max(1, int(len(text) * error_share))
         cuts = [len(text) * i // (k + 1) for i in range(k + 2)]
         seeds = [(a, text[a:b]) for a, b in zip(cuts, cuts[1:])]
-        found.append(Notice(text, label, k, seeds, regex.compile(f"(?b)(?:{regex.escape(text)}){{e<={k}}}")))
+        found.append(Notice(text, label, k, seeds, regex.compile(f"(?e)(?:{regex.escape(text)}){{e<={k}}}")))
     return found
 
 

@@ -28,6 +28,11 @@ def test_every_allowed_error_is_found():
     assert not fuzzy_matches("gnu gxnxrxl public license", notice)
 
 
+def test_misspelt_notice_before_an_exact_one():
+    notice = prepare({"all rights reserved": "x"})[0]
+    assert fuzzy_matches(" all rigts reserved all rights reserved ", notice) == [(1, 19, 1), (20, 39, 0)]
+
+
 def test_rows_and_columns(spark):
     docs = spark.createDataFrame([(1, "Relesed under the MIT licence", 1), (2, None, 1), (None, "", 1)], "doc_id bigint, text string, labels int")
     rows = search_notices(docs).collect()
