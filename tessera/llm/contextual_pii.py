@@ -1,17 +1,21 @@
 """Personal data: fixed formats, and identifiers found through the words that introduce them.
 
 E-mail and IP addresses, payment cards and phone numbers are matched by format. They and long
-hexadecimal keys seed a bootstrap: an introducing phrase such as ``token =`` is as good as the
-instances seen after it, and an instance as good as the phrases before it. Spark scores this
-pattern-instance graph for a few rounds; whatever follows a high-scoring phrase is private too.
+hexadecimal keys seed a bootstrap: the one to three words before an instance, or a word and sign
+such as ``token =``, are as good as the instances seen after them, and an instance as good as the
+phrases before it. Spark scores this pattern-instance graph for a few rounds; whatever follows a
+high-scoring phrase is private too, unless the phrase mostly introduces other words, as ``of the`` does.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
+from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +27,15 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IDENTIFIER = re.compile(r"([A-Za-z_-]{2,40})\s{0,3}([:=#])\s{0,3}[\"']?([A-Za-z0-9_+./@-]{6,})")
+IDENTIFIER = re.compile(r"(?<![A-Za-z0-9_+./@-])[A-Za-z_+./@-]*+[0-9][A-Za-z0-9_+./@-]*+")
+SIGNED = re.compile(r"([A-Za-z_-]{2,40})\s{0,3}([:=#])\s{0,3}[\"']?\Z")
+WORD = re.compile(r"\w[\w'-]*")
+DIGITS = re.compile(r"[0-9]+")
 SECRET = re.compile(r"[0-9a-f]{32,}")
 
 FOUND = ("n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, "
          "spans array<struct<kind:int,start:int,end:int>>, "
-         "candidates array<struct<pattern:string,instance:string,start:int,end:int,seed:boolean>>")
+         "candidates array<struct<patterns:array<string>,instance:string,start:int,end:int,seed:boolean>>")
 
 
 def emails(text: str) -> list[tuple[int, int]]:
@@ -66,15 +73,39 @@ def formatted(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
-def introduced(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[str, str, int, int, bool]]:
-    """Identifiers (with a digit) after a word and a colon, equals or number sign; true marks seeds."""
-    found = []
+def plain_words(text: str) -> list[str]:
+    return WORD.findall(DIGITS.sub("0", text.lower()))
+
+
+def phrases(before: str) -> list[str]:
+    """The last one, two and three words of ``before``, numbers as 0, and its last word with a sign after it."""
+    words = plain_words(before)[-3:]
+    found = [" ".join(words[i:]) for i in range(len(words))]
+    signed = SIGNED.search(before[-48:])
+    return [*found, f"{signed[1].lower()} {signed[2]}"] if signed else found
+
+
+def introduced(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[list[str], str, int, int, bool]]:
+    """Matches by format and other identifiers (with a digit), each with the phrases before it; true marks seeds."""
+    places, free = [], 0
+    for start, end in sorted((a, b) for _, a, b in spans):
+        if start >= free:
+            places.append((start, end, True))
+            free = end
+    known, i = len(places), 0
     for m in IDENTIFIER.finditer(text):
-        start, value = m.start(3), m[3].rstrip("./-+")
-        end = start + len(value)
-        if len(value) >= 6 and any(map(str.isdigit, value)):
-            known = any(a < end and start < b for _, a, b in spans)
-            found.append((f"{m[1].lower()} {m[2]}", value, start, end, known or bool(SECRET.fullmatch(value))))
+        value = m[0].rstrip("./-+")
+        start, end = m.start(), m.start() + len(value)
+        while i < known and places[i][1] <= start:
+            i += 1
+        if len(value) >= 6 and (i == known or places[i][0] >= end):
+            places.append((start, end, bool(SECRET.fullmatch(value))))
+    found, free = [], 0
+    for start, end, seed in sorted(places):
+        before = phrases(text[max(free, start - 100):start])
+        if before:
+            found.append((before, text[start:end], start, end, seed))
+        free = end
     return found
 
 
@@ -106,27 +137,50 @@ def score_patterns(edges: DataFrame, rounds: int = 3, min_instances: int = 3) ->
         patterns = scored.groupBy("pattern").agg(
             F.when(F.count(F.lit(1)) >= min_instances, F.sum("confidence") / (F.count(F.lit(1)) + 1)).otherwise(0.0).alias("score"))
         if left:
-            doubt = (edges.join(patterns, "pattern").groupBy("instance")
+            doubt = (edges.where("not seed").join(patterns.where("score > 0"), "pattern").groupBy("instance")
                      .agg(F.exp(F.sum(F.log(1 - F.col("score")))).alias("doubt")))
-            scored = (edges.join(doubt, "instance")
-                      .withColumn("confidence", F.when(F.col("seed"), 1.0).otherwise(1 - F.col("doubt"))).checkpoint())
+            scored = (edges.join(doubt, "instance", "left")
+                      .withColumn("confidence", F.when(F.col("seed"), 1.0).otherwise(1 - F.coalesce("doubt", F.lit(1.0)))).checkpoint())
     return patterns
 
 
-def find_private(docs: DataFrame, min_score: float = 0.7) -> DataFrame:
+def phrase_uses(docs: DataFrame, wanted: list[str]) -> DataFrame:
+    """``pattern, uses``: how often each of the ``wanted`` phrases of one to three words stands in all texts."""
+    shared = docs.sparkSession.sparkContext.broadcast((frozenset(wanted), frozenset(p.rpartition(" ")[2] for p in wanted)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, last = shared.value
+        for batch in batches:
+            uses = Counter()
+            for text in batch.column(0).to_pylist():
+                words = plain_words(text or "")
+                for i in [i for i, word in enumerate(words, 1) if word in last]:
+                    uses.update({p for n in (1, 2, 3) if n <= i and (p := " ".join(words[i - n:i])) in known})
+            yield pa.record_batch([pa.array(list(uses), pa.string()), pa.array(list(uses.values()), pa.int64())], names=["pattern", "uses"])
+
+    return docs.select("text").mapInArrow(count, "pattern string, uses bigint").groupBy("pattern").agg(F.sum("uses").alias("uses"))
+
+
+def find_private(docs: DataFrame, min_score: float = 0.7, min_use: float = 0.1) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``text_hash``, counts by format, ``base_sha256`` and all spans.
 
     Spans are (kind, start, end) with kinds numbered as in ``KINDS``. The scan's small findings are
     checkpointed with a row number, so rows with null or repeated ids stay apart; null and empty texts
-    have no spans. No text is shuffled.
+    have no spans. No text is shuffled. Of a phrase's uses a share of ``min_use`` must introduce identifiers;
+    a word with a sign after it needs none.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     scanned = F.pandas_udf(scan_texts, FOUND)
     found = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), scanned(F.col("text")).alias("found"))
              .select("doc_id", "text_hash", "found.*").withColumn("row", F.monotonically_increasing_id()).checkpoint())
-    candidates = found.select("row", F.explode("candidates").alias("c")).select("row", "c.*")
+    candidates = found.select("row", F.explode("candidates").alias("c")).select("row", F.explode("c.patterns").alias("pattern"), "c.*").drop("patterns")
     edges = candidates.groupBy("pattern", "instance").agg(F.max("seed").alias("seed")).checkpoint()
-    good = score_patterns(edges).where(F.col("score") >= min_score).select("pattern")
+    good = score_patterns(edges).where(F.col("score") >= min_score).select("pattern").checkpoint()
+    plain = good.where(~F.col("pattern").rlike(" [:=#]$"))
+    uses = phrase_uses(docs, [row.pattern for row in plain.toLocalIterator()])
+    common = (candidates.join(plain, "pattern").groupBy("pattern").count().join(uses, "pattern")
+              .where(F.col("count") < min_use * F.col("uses")).select("pattern"))
+    good = good.join(common, "pattern", "left_anti")
     added = (candidates.join(good, "pattern").groupBy("row")
              .agg(F.collect_set(F.struct(F.lit(KINDS.index("id")).alias("kind"), "start", "end")).alias("added")))
     clear = lambda x: ~F.exists("spans", lambda s: (s["start"] < x["end"]) & (x["start"] < s["end"]))

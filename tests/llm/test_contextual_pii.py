@@ -38,3 +38,18 @@ def test_phrases_learned_from_seeds_reveal_other_identifiers(spark):
     assert (50, "api_key = <ID> is short, chapter: section12 is no secret") in out and (50, "same id, other text") in out
     assert out[0, 'the api_key = "<ID>" was set'].n_chars == 28 and (None, "mail <EMAIL>") in out and (51, None) in out
     assert find_private(docs.limit(0)).count() == 0 and mask_private(docs.limit(0)).count() == 0
+
+
+def test_plain_words_before_seeds_reveal_identifiers(spark):
+    """Addresses, keys and ids made up for this test."""
+    texts = [f"You can reach our office at clerk{i}@example.org today" for i in range(6)]
+    texts += [f"her passport number {i:040x} was read" for i in range(6)]
+    texts += ["his passport number AB123456 was read", "reach our office at 555-0100-22, not in building B-123456"]
+    texts += [f"the {i:040x} and the moon over the sea and the house in the wood by the lake near the hill under the sky "
+              "with the cat on the mat at the door of the barn and all the way to the inn, the mill, the well, the gate, the "
+              "field, the pond and the ford, past the 77-1234-5 of the road" for i in range(4)]
+    docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id bigint, text string, n_chars bigint")
+    masked = {r.doc_id: r.text for r in mask_private(docs).collect()}
+    assert masked[12] == "his passport number <ID> was read"
+    assert masked[13] == "reach our office at <ID>, not in building B-123456"
+    assert "the 77-1234-5 of" in masked[14]
