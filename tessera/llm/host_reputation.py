@@ -8,9 +8,14 @@ host is blocked only when even the upper bound of its share is low.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.public_suffixes import RULES
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -57,17 +62,32 @@ def shrink(groups: DataFrame, level: str, parent: Column) -> DataFrame:
             .drop("_prior", "_strength"))
 
 
+def with_domains(hosts: DataFrame) -> DataFrame:
+    """Add each host's public ``suffix``, such as ``co.uk``, and its registered ``domain``, one label more."""
+    rules = defaultdict(list)
+    for rule in RULES:
+        rules[rule.rpartition(".")[2]].append(rule)
+    table = hosts.sparkSession.createDataFrame(pa.table({"_top": list(rules), "_rules": list(rules.values())}))
+    labels = F.split("host", r"\.")
+    last = lambda n: F.array_join(F.slice(labels, F.greatest(F.size(labels) - n + 1, F.lit(1)), n), ".")
+    listed = lambda name: F.array_contains("_rules", name)
+    size = F.lit(1)
+    for n in range(2, max(rule.count(".") for rule in RULES) + 2):
+        fits = listed(last(n)) | (listed(F.concat(F.lit("*."), last(n - 1))) & ~listed(F.concat(F.lit("!"), last(n))))
+        size = F.when((F.size(labels) >= n) & fits, F.lit(n)).otherwise(size)
+    return (hosts.withColumn("_top", F.element_at(labels, -1)).join(table, "_top", "left").withColumn("_size", size)
+            .withColumn("suffix", last(F.col("_size"))).withColumn("domain", last(F.col("_size") + 1)).drop("_top", "_rules", "_size"))
+
+
 def host_scores(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     """``host, n, mean, bound`` for every host: labelled pages, posterior share of good ones and its upper bound.
 
     ``pages`` has ``page_id`` and ``host``; ``outcomes`` has ``page_id`` and ``good`` (1 or 0).
     """
     known = outcomes.where(F.col("page_id").isNotNull() & F.col("good").isNotNull()).groupBy("page_id").agg(F.min("good").alias("good"))
-    labels = F.split("host", r"\.")
     hosts = (pages.select("page_id", "host").join(known, "page_id", "left").groupBy("host")
-             .agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"))
-             .withColumn("domain", F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), 2), "."))
-             .withColumn("suffix", F.element_at(labels, -1)))
+             .agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("good")))
+    hosts = with_domains(hosts)
     total = lambda rows, *keys: rows.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     domains = total(hosts, "domain", "suffix")
     suffixes = total(domains, "suffix")

@@ -1,7 +1,7 @@
 import random
 import re
 
-from tessera.llm.host_reputation import judge_urls
+from tessera.llm.host_reputation import judge_urls, with_domains
 
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 
@@ -35,3 +35,15 @@ def test_rules_equal_a_plain_loop_and_reputation_blocks_bad_hosts(spark):
             assert row.verdict == expected, row
     assert judge_urls(pages, outcomes.limit(0), {}).where("verdict != 'allow'").count() == 0
     assert judge_urls(pages.limit(0), outcomes, RULES).count() == 0
+
+
+def test_sites_under_one_suffix_are_judged_apart(spark):
+    names = {"a.b.spam.co.uk": ("co.uk", "spam.co.uk"), "x.example.org": ("org", "example.org"), "co.uk": ("co.uk", "co.uk"), "": ("", ""),
+             "a.b.c.ck": ("c.ck", "b.c.ck"), "a.www.ck": ("ck", "www.ck"), "x.y.pvt.k12.ma.us": ("pvt.k12.ma.us", "y.pvt.k12.ma.us")}
+    found = with_domains(spark.createDataFrame([(name,) for name in names], "host string")).collect()
+    assert {r.host: (r.suffix, r.domain) for r in found} == names
+    hosts = [f"{h}.{site}.co.uk" for site in ("spam", "shop", "news", "blog", "club") for h in ("a", "b", "c") for _ in range(20)]
+    pages = spark.createDataFrame([*enumerate(f"http://{h}/" for h in [*hosts, "new.spam.co.uk", "new.shop.co.uk"])], "page_id bigint, url string")
+    outcomes = spark.createDataFrame([(i, int("spam" not in h)) for i, h in enumerate(hosts)], "page_id bigint, good int")
+    verdicts = {r.host: r.verdict for r in judge_urls(pages, outcomes, {}).collect()}
+    assert (verdicts["new.spam.co.uk"], verdicts["new.shop.co.uk"]) == ("block", "allow")
