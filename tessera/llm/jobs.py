@@ -1,7 +1,7 @@
 """Runnable jobs over the tables of a training corpus: ``(spark, folder) -> DataFrame``.
 
-``documents`` (doc_id, text, ...), ``pages`` (page_id, url), ``benchmark`` (item_id, text) and
-``labels`` (doc_id, quality) are Parquet tables in the folder.
+``documents`` (doc_id, text, lang, ...), ``pages`` (page_id, url), ``benchmark`` (item_id, text),
+``labels`` (doc_id, quality) and ``embeddings`` (vec_id, embedding) are Parquet tables in the folder.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import block_repeats, contextual_pii, host_reputation, kd_shards, line_labels, notice_search, overlap_join, \
-    pattern_packing, suffix_repeats, template_leaks
+from tessera.llm import block_repeats, contextual_pii, host_reputation, kd_shards, language_models, line_labels, notice_search, \
+    overlap_join, pattern_packing, phrase_streams, spectral_whitening, suffix_repeats, template_leaks
 from tessera.sources.tables import read_table
 
 
@@ -85,3 +85,25 @@ def repeated_strings(spark: SparkSession, base: str) -> DataFrame:
     """Every document without strings of 200 bytes or more that occur twice; the kept bytes as a digest."""
     found = suffix_repeats.remove_repeated_bytes(read_table(spark, base, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every document, by models that never see the quarter of the ids that is held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = read_table(spark, base, "documents")
+    model = language_models.fit_languages(docs.where(F.col("doc_id").isNotNull() & ~held_out))
+    return (language_models.identify_languages(docs.select("doc_id", "text"), model)
+            .select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score", "language.rejected"))
+
+
+def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to five words in each language of the documents."""
+    return phrase_streams.collocations(read_table(spark, base, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Every usable embedding on the 16 leading components, one row a component."""
+    found = spectral_whitening.whiten(read_table(spark, base, "embeddings"), offset=1_000_000)
+    return (found.select("*", F.posexplode("whitened").alias("place", "value"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"),
+                    F.col("explained")[F.col("place")].alias("explained"), "identity_error", "residual"))
