@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,12 @@ from pyspark.sql import functions as F
 
 from tessera.session import ensure_checkpoint_dir
 
-#: Grid values beyond this are held there, so that the sums of a batch of vectors fit into 64 bits.
+#: Grid values beyond this are held there.
 GRID_LIMIT = 1 << 48
+#: Most matrices that one sum sends to the driver.
+MATRICES = 64
+#: Bytes of vectors that one task multiplies in each pass.
+TASK_BYTES = 1 << 23
 
 
 def grid_vectors(column: pa.Array, scale: int, offset: int) -> list[bytes | None]:
@@ -55,19 +60,25 @@ def matrix(column: pa.Array, dims: int) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=np.int64).reshape(-1, dims)
 
 
-def summed(vectors: DataFrame, dims: int, of: Callable[[np.ndarray], np.ndarray], sql_type: str = "double") -> np.ndarray:
-    """The sum of ``of(batch of vectors)`` over all vectors, flattened.
+def summed(vectors: DataFrame, dims: int, tasks: int, of: Callable[[np.ndarray], np.ndarray], dtype: type = np.float64) -> np.ndarray:
+    """The sum of ``of(batch of vectors)`` over all vectors, which lie in ``tasks`` partitions, flattened.
 
-    Spark adds the matrices cell by cell, within a task first, so that only their sum reaches the driver.
+    Each task sends one matrix. Where there are many tasks, others add them up, and the driver gets 64 at most.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            part = of(matrix(batch.column(0), dims)).ravel()
-            yield pa.record_batch([np.arange(len(part)), part], names=["cell", "value"])
+        total = sum(of(matrix(batch.column(0), dims)) for batch in batches)
+        if np.ndim(total):
+            yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], names=["total"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(np.frombuffer(row, dtype=dtype) for batch in batches for row in batch.column(0).to_pylist())
+        if np.ndim(total):
+            yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], names=["total"])
 
-    cells = (vectors.mapInArrow(scan, f"cell bigint, value {'double' if sql_type == 'double' else 'bigint'}")
-             .groupBy("cell").agg(F.sum(F.col("value").cast(sql_type)).alias("value")).collect())
-    return np.array([value for _, value in sorted(cells)])
+    totals = vectors.mapInArrow(scan, "total binary")
+    if tasks > MATRICES:
+        totals = totals.repartition(MATRICES).mapInArrow(add, "total binary")
+    return sum(np.frombuffer(row["total"], dtype=dtype) for row in totals.collect())
 
 
 @dataclass(frozen=True)
@@ -152,10 +163,12 @@ def fit_whitening(vectors: DataFrame, components: int = 16) -> Whitening | None:
     if usual is None or not usual["bytes"]:
         return None
     n, dims = usual["count"], usual["bytes"] // 8
-    distinct = distinct.where(F.length("grid") == usual["bytes"])
-    sums = [int(s) for s in summed(distinct, dims, lambda x: x.sum(axis=0), "decimal(38,0)")]
+    tasks = -(-n * usual["bytes"] // TASK_BYTES)
+    total = partial(summed, distinct.where(F.length("grid") == usual["bytes"]).coalesce(tasks), dims, tasks)
+    halves = total(lambda x: np.stack([(x >> 24).sum(axis=0), (x & 0xFFFFFF).sum(axis=0)]), np.int64)
+    sums = [(high << 24) + low for high, low in zip(halves[:dims].tolist(), halves[dims:].tolist())]
     blank = Whitening(n, sums, np.zeros((dims, 0)), np.zeros(0), 0.0, 0.0, 0.0)
-    trace = float(summed(distinct, dims, lambda x: np.square(blank.centred(x)).sum(keepdims=True))[0]) / n
+    trace = float(total(lambda x: np.square(blank.centred(x)).sum(keepdims=True))[0]) / n
     if not trace:
         return None
 
@@ -164,12 +177,12 @@ def fit_whitening(vectors: DataFrame, components: int = 16) -> Whitening | None:
             centred = blank.centred(x)
             return centred.T @ (centred @ block)
 
-        return summed(distinct, dims, product).reshape(block.shape) / n
+        return total(product).reshape(block.shape) / n
 
     values, vectors_found, residual = leading_pairs(times, dims, min(components, dims))
     real = values > 1e-12 * values[0]
     model = replace(blank, components=vectors_found[:, real], variances=values[real], trace=trace, residual=residual)
-    covariance = summed(distinct, dims, lambda x: model.whitened(x).T @ model.whitened(x)).reshape(real.sum(), -1) / n
+    covariance = total(lambda x: model.whitened(x).T @ model.whitened(x)).reshape(real.sum(), -1) / n
     return replace(model, identity_error=float(np.abs(covariance - np.eye(len(covariance))).max()))
 
 
