@@ -159,3 +159,22 @@ def user_type_behavior(events: DataFrame) -> DataFrame:
     return (events.where(F.col("user_id").isNotNull()).withColumn("price", price).groupBy("user_id", "event_type")
             .agg(F.count(F.lit(1)).alias("frequency"), F.avg("price").alias("avg_price"),
                  F.max("event_ts").alias("last_activity")))
+
+
+def session_parts(user_events: DataFrame) -> DataFrame:
+    """What some events say about their sessions. Parts of one session can be added up in any order."""
+    first = lambda name: F.min(F.when(F.col(name).isNotNull(), F.struct("event_ts", "event_id", F.col(name).alias("value"))))
+    return (user_events.groupBy("session_id")
+            .agg(F.min("event_ts").alias("start_ts"), F.max("event_ts").alias("end_ts"), F.count(F.lit(1)).alias("event_count"),
+                 first("user_id").alias("first_user"), first("device_type").alias("first_device")))
+
+
+def user_sessions(parts: DataFrame) -> DataFrame:
+    """One record per session with a known user: start, end, length, and the first user and device that its events name."""
+    whole = (parts.groupBy("session_id")
+             .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("event_count").alias("event_count"),
+                  F.min("first_user").alias("first_user"), F.min("first_device").alias("first_device")))
+    seconds = F.floor((F.unix_micros("end_ts") - F.unix_micros("start_ts")) / 1_000_000)
+    return (whole.where("first_user is not null")
+            .select("session_id", F.col("first_user.value").alias("user_id"), "start_ts", "end_ts", seconds.alias("duration_seconds"),
+                    F.col("first_device.value").alias("device_type"), "event_count"))

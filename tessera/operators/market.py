@@ -227,3 +227,10 @@ def unusual_traders(trades: DataFrame, as_of, days: int = 7, min_notional=1_000_
 
 def normalized_books(books: DataFrame) -> DataFrame:
     return books.distinct().withColumn("symbol", norm_upper("symbol"))
+
+
+def change_events(rows: DataFrame, table: str, key: str, changed_at: str) -> DataFrame:
+    """Each row as a change of the record ``key``: an INSERT where its status is OPEN, else an UPDATE."""
+    operation = F.when(norm_upper("status") == "OPEN", "INSERT").otherwise("UPDATE")
+    return rows.select(F.col(key).cast("string").alias("message_key"), operation.alias("operation"), F.lit(table).alias("table_name"),
+                       F.struct(*rows.columns).alias("data"), F.col(changed_at).alias("changed_at"))

@@ -202,6 +202,7 @@ def account_spend_update(accounts: DataFrame, tx: DataFrame, flagged: DataFrame
     """
     spend = (accepted_payments(tx).groupBy(KEY)
              .agg(F.sum(AMT).alias("_spend"), F.max(TS).alias("_last"), F.count(F.lit(1)).alias("accepted_count")))
+    accounts = accounts.drop("accepted_count")
     out = accounts.join(spend, accounts["account_id"] == spend[KEY], "left").drop(KEY)
     out = (out.withColumn("total_spending", (F.col("total_spending") + F.coalesce("_spend", F.lit(0))).cast("decimal(25,2)"))
            .withColumn("last_transaction_time", F.greatest("last_transaction_time", "_last"))
@@ -227,6 +228,13 @@ def customer_profile_refresh(accounts: DataFrame, tx: DataFrame) -> DataFrame:
             .withColumn("avg_amount", F.coalesce("avg_amount", F.lit(0.0))))
 
 
+def with_profiles(accounts: DataFrame, tx: DataFrame) -> DataFrame:
+    """``accounts`` with the columns of ``customer_profile_refresh`` in place of earlier ones."""
+    profiles = customer_profile_refresh(accounts, tx).drop(KEY)
+    kept = [c for c in accounts.columns if c == "account_id" or c not in profiles.columns]
+    return accounts.select(*kept).join(profiles, "account_id")
+
+
 def daily_summary(tx: DataFrame) -> DataFrame:
     """Completed payments per UTC day and category (category trimmed and lower-cased)."""
     done = tx.where((norm_upper("status") == "COMPLETED") & F.col(AMT).isNotNull())
@@ -288,3 +296,9 @@ def block_accounts(accounts: DataFrame, detections: DataFrame, reason: str = "FR
     return (accounts.join(latest, "account_id", "left")
             .withColumn("status", F.when(F.col("_hit"), "BLOCKED").otherwise(F.col("status")))
             .withColumn("block_reason", F.when(F.col("_hit"), reason)).drop("_hit"))
+
+
+def joined_values(tx: DataFrame, column: str = "currency") -> DataFrame:
+    """All values of a column with few of them, sorted, as one text: ``[EUR, USD]``."""
+    values = F.array_sort(F.collect_set(column))
+    return tx.select(column).distinct().agg(F.concat(F.lit("["), F.concat_ws(", ", values), F.lit("]")).alias("joined"))

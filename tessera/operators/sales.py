@@ -348,3 +348,9 @@ def daily_country_revenue(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     return (lines.join(country, "customer_id").groupBy(F.to_date("transaction_ts").alias("order_date"), "country")
             .agg(F.sum("total_amount").alias("daily_revenue"), F.countDistinct("order_id").alias("order_count"))
             .orderBy(F.desc("order_date"), F.desc("daily_revenue")))
+
+
+def join_customer_spend(lines: DataFrame) -> DataFrame:
+    """Each customer's total spend beside every location they bought from."""
+    here = lines.groupBy("customer_id", norm_lower("customer_location").alias("customer_location")).agg(F.sum("total_amount").alias("_here"))
+    return here.withColumn("total_spent", F.sum("_here").over(Window.partitionBy("customer_id"))).drop("_here")

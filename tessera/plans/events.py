@@ -9,8 +9,8 @@ from tessera.functions.columns import conform
 from tessera.operators import events as ev
 from tessera.session import job_dir
 from tessera.sources.inputs import distinct_events, distinct_rows
-from tessera.sources.tables import read_table
-from tessera.streaming import windows
+from tessera.sources.tables import read_table, stream_table
+from tessera.streaming import stores, windows
 
 
 def _raw(spark: SparkSession, base: str) -> DataFrame:
@@ -261,3 +261,26 @@ SELECT user_id, event_type, count(*) AS frequency,
                 THEN (event_data::JSON->>'$.price')::DOUBLE END) AS avg_price, max(event_ts) AS last_activity
 FROM e WHERE user_id IS NOT NULL GROUP BY 1, 2
 """
+
+
+def user_sessions(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Stream the events into parts of sessions and write the session store, one record per session.
+
+    With ``folder`` the parts stay, and events that a later call finds change the records of their sessions.
+    """
+    folder = folder or job_dir(spark, "user_sessions", fresh=True)
+    events = stream_table(spark, base, "user_events")
+    stores.run_once(events, {f"{folder}/parts": ev.session_parts}, ["event_id"], "event_ts", f"{folder}/seen", f"{folder}/checkpoint")
+    parts = stores.read_batches(spark, f"{folder}/parts", ev.session_parts(events).schema)
+    sessions = stores.SnapshotStore(spark, f"{folder}/sessions")
+    sessions.apply(lambda _: ev.user_sessions(parts))
+    return conform(sessions.read(), "session_id string, user_id bigint, start_ts timestamp, end_ts timestamp, duration_seconds bigint, "
+                                    "device_type string, event_count bigint")
+
+
+USER_SESSIONS_SQL = """
+SELECT session_id, arg_min(user_id, (event_ts, event_id)) FILTER (WHERE user_id IS NOT NULL) AS user_id, min(event_ts) AS start_ts, max(event_ts) AS end_ts,
+       (epoch_us(max(event_ts)) - epoch_us(min(event_ts))) // 1000000 AS duration_seconds,
+       arg_min(device_type, (event_ts, event_id)) FILTER (WHERE device_type IS NOT NULL) AS device_type, count(*) AS event_count
+FROM (SELECT DISTINCT ON (event_id) * FROM user_events) GROUP BY session_id HAVING count(user_id) > 0
+"""

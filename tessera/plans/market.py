@@ -12,8 +12,9 @@ from tessera.operators import risk
 from tessera.operators import surveillance as sv
 from tessera.session import job_dir
 from tessera.sources.inputs import distinct_orders, distinct_trades, priced_trades
-from tessera.sources.tables import read_table
-from tessera.streaming import windows
+from tessera.sources.tables import read_table, stream_table
+from tessera.streaming import stores, windows
+from tessera.streaming.jobs import encode
 
 AS_OF = "2025-03-31 00:00:00"
 
@@ -689,3 +690,22 @@ def composite_trade_risk(spark: SparkSession, base: str, alerts_out: str | None
 
 def bars_output(spark: SparkSession) -> str:
     return job_dir(spark, "bars")
+
+
+def change_events(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Stream the orders table as row changes, each once, and write them also as keyed JSON messages for a change feed."""
+    folder = folder or job_dir(spark, "change_events", fresh=True)
+    orders = stream_table(spark, base, "market_orders")
+    changes = lambda rows: mk.change_events(rows, "market_orders", "order_id", "event_ts")
+    stores.run_once(orders, {f"{folder}/changes": changes, f"{folder}/db-changes": lambda rows: encode(changes(rows), "message_key")},
+                    orders.columns, "event_ts", f"{folder}/seen", f"{folder}/checkpoint")
+    return stores.read_batches(spark, f"{folder}/changes", changes(orders).schema)
+
+
+CHANGE_EVENTS_SQL = """
+SELECT order_id::VARCHAR AS message_key, CASE WHEN upper(trim(status)) = 'OPEN' THEN 'INSERT' ELSE 'UPDATE' END AS operation,
+       'market_orders' AS table_name,
+       {'order_id': order_id, 'symbol': symbol, 'side': side, 'order_type': order_type, 'status': status, 'quantity': quantity,
+        'price': price, 'filled_quantity': filled_quantity, 'event_ts': event_ts, 'user_id': user_id} AS data, event_ts AS changed_at
+FROM (SELECT DISTINCT * FROM market_orders)
+"""

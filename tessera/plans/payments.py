@@ -11,6 +11,7 @@ from tessera.session import job_dir
 from tessera.sources.inputs import customer_payments, distinct_payments
 from tessera.sources.tables import read_table
 from tessera.streaming import windows
+from tessera.streaming.stores import SnapshotStore
 
 AS_OF = "2025-03-31 00:00:00"
 
@@ -388,8 +389,15 @@ FROM payments WHERE customer_id IS NOT NULL AND amount IS NOT NULL
 """
 
 
-def account_spend_update(spark: SparkSession, base: str) -> DataFrame:
-    return conform(pay.account_spend_update(read_table(spark, base, "accounts"), _distinct(spark, base)),
+def _account_store(spark: SparkSession, base: str, folder: str | None) -> SnapshotStore:
+    return SnapshotStore(spark, folder or job_dir(spark, "account_store", fresh=True), read_table(spark, base, "accounts"))
+
+
+def account_spend_update(spark: SparkSession, base: str, folder: str | None = None, batch: str = "payments") -> DataFrame:
+    """Add the payments to the stored accounts. With ``folder`` the store stays, and applying ``batch`` again changes nothing."""
+    store = _account_store(spark, base, folder)
+    store.apply(lambda accounts: pay.account_spend_update(accounts, _distinct(spark, base)), batch)
+    return conform(store.read(),
                    "account_id bigint, total_spending decimal(25,2), last_transaction_time timestamp, "
                    "accepted_count bigint, status string")
 
@@ -404,8 +412,11 @@ FROM accounts LEFT JOIN s ON s.customer_id = accounts.account_id
 """
 
 
-def customer_profile_refresh(spark: SparkSession, base: str) -> DataFrame:
-    return conform(pay.customer_profile_refresh(read_table(spark, base, "accounts"), _distinct(spark, base)),
+def customer_profile_refresh(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Replace the profile columns of the stored accounts by what all payments say now."""
+    store = _account_store(spark, base, folder)
+    store.apply(lambda accounts: pay.with_profiles(accounts, _distinct(spark, base)))
+    return conform(store.read(),
                    "account_id bigint, transaction_count bigint, last_transaction_time timestamp, "
                    "total_spent decimal(25,2), avg_amount double")
 
@@ -612,3 +623,14 @@ SELECT account_id, CASE WHEN n IS NULL THEN status ELSE 'BLOCKED' END AS status,
 FROM accounts LEFT JOIN (SELECT customer_id, count(*) AS n, max(detected_at) AS blocked_at FROM fraud_detections GROUP BY 1)
      ON account_id = customer_id
 """
+
+
+def joined_values(spark: SparkSession, base: str) -> DataFrame:
+    """All currencies of the payments as one sorted text."""
+    return pay.joined_values(_payments(spark, base)).withColumnRenamed("joined", "currencies")
+
+
+JOINED_VALUES_SQL = """
+SELECT '[' || coalesce(string_agg(currency, ', ' ORDER BY encode(currency)), '') || ']' AS currencies
+FROM (SELECT DISTINCT currency FROM payments WHERE currency IS NOT NULL)
+"""

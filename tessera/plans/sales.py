@@ -470,3 +470,34 @@ SELECT (transaction_ts AT TIME ZONE 'UTC')::DATE AS order_date, country, sum(tot
 FROM (SELECT DISTINCT * FROM purchases) JOIN accounts ON customer_id = account_id
 WHERE transaction_ts >= TIMESTAMPTZ '2024-01-01 00:00:00+00' GROUP BY 1, 2
 """
+
+
+def join_customer_spend(spark: SparkSession, base: str) -> DataFrame:
+    """Each customer's total spend beside every location they bought from."""
+    return conform(ops.join_customer_spend(purchase_lines(read_table(spark, base, "purchases"))),
+                   "customer_id bigint, customer_location string, total_spent decimal(25,2)")
+
+
+JOIN_CUSTOMER_SPEND_SQL = """
+WITH p AS (SELECT DISTINCT ON (transaction_id) * FROM purchases)
+SELECT DISTINCT customer_id, lower(trim(customer_location)) AS customer_location, total_spent
+FROM p JOIN (SELECT customer_id, sum(total_amount) AS total_spent FROM p GROUP BY 1) USING (customer_id)
+"""
+
+
+def customer_sales_store(spark: SparkSession, base: str, folder: str | None = None, buckets: int = 4) -> DataFrame:
+    """Store sales lines and accounts in buckets by customer, and join the two stored tables without moving rows.
+
+    A larger platform takes more ``buckets``; both tables need the same number.
+    """
+    folder = folder or job_dir(spark, "customer_sales", fresh=True)
+    sales = files.write_bucketed(read_table(spark, base, "purchases"), "customer_sales", f"{folder}/sales", "customer_id", buckets, "transaction_ts")
+    accounts = files.write_bucketed(read_table(spark, base, "accounts"), "customer_accounts", f"{folder}/accounts", "account_id", buckets)
+    joined = sales.join(accounts.select("account_id", "tier").hint("merge"), F.col("customer_id") == F.col("account_id"), "left")
+    return joined.select("transaction_id", "customer_id", "transaction_ts", "total_amount", sales["status"], "tier")
+
+
+CUSTOMER_SALES_STORE_SQL = """
+SELECT transaction_id, customer_id, transaction_ts, total_amount, p.status, tier
+FROM purchases p LEFT JOIN accounts a ON a.account_id = p.customer_id
+"""

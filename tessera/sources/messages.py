@@ -49,15 +49,30 @@ def decode_payments(raw: DataFrame, topic: str = "transactions") -> DataFrame:
             .withColumn("amount", F.round("_amount", 2).cast("decimal(15,2)")).drop("_v", "_amount"))
 
 
-PAYMENT_COLUMNS = ["transaction_id", "customer_id", "amount", "currency", "category", "merchant_id", "event_ts",
-                   "status", "payment_method", "broker_ts", "kafka_partition", "kafka_offset"]
+def decode_trades(raw: DataFrame) -> DataFrame:
+    """Typed trade candidates with ``error`` = first failed rule (null for a valid message)."""
+    rows = raw.where(F.col("topic") == "trade-events").withColumn("_v", json_object("message_value"))
+    v = F.col("_v")
+    number = lambda path: F.trim(json_scalar_text(v, path)).try_cast("decimal(18,8)")
+    decoded = rows.select(
+        *ORIGIN, "message_value", "broker_ts", v.alias("_v"),
+        _trimmed(v, "$.tradeId").alias("trade_id"), _trimmed(v, "$.symbol").alias("symbol"), _trimmed(v, "$.side").alias("side"),
+        number("$.quantity").alias("quantity"), number("$.price").alias("price"),
+        F.coalesce(F.try_to_timestamp(_trimmed(v, "$.timestamp")), "broker_ts").alias("trade_ts"),
+        _trimmed(v, "$.buyOrderId").alias("buy_order_id"), _trimmed(v, "$.sellOrderId").alias("sell_order_id"),
+        _trimmed(v, "$.userId").alias("user_id"))
+    positive = lambda name: F.coalesce(F.col(name) > 0, F.lit(False))
+    error = (F.when(F.col("_v").isNull(), "not_a_json_object")
+             .when(blank("trade_id"), "missing_trade_id").when(blank("symbol"), "missing_symbol").when(blank("side"), "missing_side")
+             .when(~positive("quantity"), "quantity_not_positive").when(~positive("price"), "price_not_positive"))
+    return (decoded.withColumn("error", error)
+            .withColumn("amount", (F.col("quantity") * F.col("price")).cast("decimal(37,16)")).drop("_v"))
 
 
-def first_delivery(valid: DataFrame) -> DataFrame:
-    """One row per transaction id: the delivery with the smallest (partition, offset)."""
-    row = F.struct(*[F.col(c) for c in PAYMENT_COLUMNS])
-    return (valid.groupBy("transaction_id")
-            .agg(F.min_by(row, F.struct("kafka_partition", "kafka_offset")).alias("r")).select("r.*"))
+def first_delivery(valid: DataFrame, key: str = "transaction_id") -> DataFrame:
+    """One row per key: the delivery with the smallest (partition, offset)."""
+    row = F.struct(*[F.col(c) for c in valid.columns])
+    return valid.groupBy(key).agg(F.min_by(row, F.struct("kafka_partition", "kafka_offset")).alias("r")).select("r.*")
 
 
 def quarantine(decoded: DataFrame) -> DataFrame:
@@ -83,6 +98,25 @@ def normalize_events(raw: DataFrame) -> DataFrame:
                        F.col("broker_ts").alias("event_ts"), F.to_json(v).alias("data"))
 
 
+#: Feeds of the routed messages: (feed, topic, field, accepted values in lower case).
+ROUTES = (("login", "user-events", "action", ("login",)), ("purchase", "user-events", "action", ("purchase",)),
+          ("page_view", "user-events", "action", ("page_view", "view")), ("mobile", "user-events", "platform", ("mobile",)),
+          ("order_confirmed", "order-events", "status", ("confirmed",)))
+
+
+def route_messages(raw: DataFrame) -> DataFrame:
+    """Each user or order message once for every feed that takes it, with ``route`` naming the feed.
+
+    Only text fields match, without regard to case or spaces around them; other topics and messages that are no JSON
+    object go nowhere.
+    """
+    rows = raw.where(F.col("topic").isin(*{topic for _, topic, _, _ in ROUTES})).withColumn("_v", json_object("message_value"))
+    feeds = F.array_compact(F.array(*[
+        F.when((F.col("topic") == topic) & F.lower(F.trim(json_text("_v", f"$.{field}"))).isin(*values), feed)
+        for feed, topic, field, values in ROUTES]))
+    return rows.where(F.col("_v").isNotNull()).withColumn("route", F.explode(feeds)).drop("_v")
+
+
 # Metric alert rules: (field, alert type, threshold).
 METRIC_RULES = (("cpu", "high_cpu", 80.0), ("memory", "high_memory", 85.0))
 

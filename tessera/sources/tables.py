@@ -24,3 +24,12 @@ def register_views(spark: SparkSession, base: str, names=TABLES) -> list[str]:
     for name in names:
         read_table(spark, base, name).createOrReplaceTempView(name)
     return list(names)
+
+
+def stream_table(spark: SparkSession, base: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read one table as a stream of its files, each taken once, in the order in which they appear."""
+    reader = spark.readStream.schema(read_table(spark, base, name).schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # As a pattern, the path may name a single file as well as a folder of files.
+    return reader.parquet(f"{table_path(base, name)[:-1]}[t]")

@@ -8,14 +8,16 @@ rows that reading the store removes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
-from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tessera.sources import messages
+from tessera.streaming.stores import write_batch
 
 TOPIC_DDL = ("topic string, kafka_partition int, kafka_offset bigint, message_key string, message_value string, "
              "broker_ts timestamp")
@@ -50,32 +52,46 @@ def file_records(spark: SparkSession, folder: str, schema: StructType | None = N
     return reader.parquet(folder)
 
 
-def ingest_payment_batch(batch: DataFrame, batch_id: int, store: str, quarantine_dir: str) -> None:
-    """Decode one micro-batch: quarantine bad messages, append the payments; ``stored_payments`` settles repeats."""
-    decoded = messages.decode_payments(batch).cache()
-    (messages.quarantine(decoded).withColumn("batch_id", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-     .parquet(quarantine_dir))
-    messages.first_delivery(decoded.where(F.col("error").isNull())).select(*store_schema().fieldNames()) \
-        .write.mode("append").parquet(store)
+@dataclass(frozen=True)
+class Ingest:
+    """How messages become typed records: the decoder, the records' key, and their stored columns."""
+
+    decode: Callable[[DataFrame], DataFrame]
+    key: str
+    schema: str
+
+
+PAYMENTS = Ingest(messages.decode_payments, "transaction_id", STORE_DDL)
+TRADES = Ingest(messages.decode_trades, "trade_id",
+                "trade_id string, symbol string, side string, quantity decimal(18,8), price decimal(18,8), amount decimal(37,16), "
+                "trade_ts timestamp, buy_order_id string, sell_order_id string, user_id string, broker_ts timestamp, "
+                "kafka_partition int, kafka_offset bigint")
+
+
+def ingest_batch(kind: Ingest, batch: DataFrame, batch_id: int, store: str, quarantine_dir: str) -> None:
+    """Decode one micro-batch: quarantine bad messages, append the records; ``stored_records`` settles repeats."""
+    decoded = kind.decode(batch).cache()
+    write_batch(messages.quarantine(decoded), batch_id, quarantine_dir)
+    valid = decoded.where(F.col("error").isNull()).select(*StructType.fromDDL(kind.schema).fieldNames())
+    messages.first_delivery(valid, kind.key).write.mode("append").parquet(store)
     decoded.unpersist()
 
 
-def stored_payments(spark: SparkSession, store: str) -> DataFrame:
-    """Each payment of the store once, as delivered at its smallest (partition, offset).
+def stored_records(spark: SparkSession, kind: Ingest, store: str) -> DataFrame:
+    """Each record of the store once, as delivered at its smallest (partition, offset).
 
     A batch only appends, so ingest never reads what is stored. Deliveries that came in other batches,
     and batches replayed after a failure, are settled here.
     """
-    return messages.first_delivery(spark.read.schema(store_schema()).parquet(store))
+    return messages.first_delivery(spark.read.schema(kind.schema).parquet(store), kind.key)
 
 
-def run_payment_ingest(spark: SparkSession, records: DataFrame, store: str, quarantine_dir: str,
-                       checkpoint: str, available_now: bool = True, processing_time: str | None = None):
-    """Stream raw payment messages into the payments store; returns the finished (or running) query."""
-    spark.createDataFrame([], store_schema()).write.mode("ignore").parquet(store)
+def run_ingest(spark: SparkSession, kind: Ingest, records: DataFrame, store: str, quarantine_dir: str, checkpoint: str,
+               available_now: bool = True, processing_time: str | None = None):
+    """Stream raw messages into a store of typed records; returns the finished (or running) query."""
+    spark.createDataFrame([], kind.schema).write.mode("ignore").parquet(store)
     writer = (records.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: ingest_payment_batch(df, bid, store, quarantine_dir)))
+              .foreachBatch(lambda df, bid: ingest_batch(kind, df, bid, store, quarantine_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time
                                                                                   or "5 seconds")
     query = writer.start()
@@ -84,6 +100,15 @@ def run_payment_ingest(spark: SparkSession, records: DataFrame, store: str, quar
     return query
 
 
+def stored_payments(spark: SparkSession, store: str) -> DataFrame:
+    return stored_records(spark, PAYMENTS, store)
+
+
+def run_payment_ingest(spark: SparkSession, records: DataFrame, store: str, quarantine_dir: str,
+                       checkpoint: str, available_now: bool = True, processing_time: str | None = None):
+    return run_ingest(spark, PAYMENTS, records, store, quarantine_dir, checkpoint, available_now, processing_time)
+
+
 def run_windowed(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str,
                  output_mode: str = "append", fmt: str = "parquet", available_now: bool = True,
                  query_name: str | None = None):
@@ -128,7 +153,11 @@ def run_recomputed(stream: DataFrame, transform: Callable[[DataFrame], DataFrame
     return query
 
 
+def encode(rows: DataFrame, key: str) -> DataFrame:
+    """Rows as messages: ``key`` as text, and a JSON ``value`` with all columns, nulls included."""
+    return rows.select(F.col(key).cast("string").alias("key"), F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}).alias("value"))
+
+
 def publish(df: DataFrame, servers: str, topic: str, key: str) -> None:
     """Write rows as JSON messages keyed by ``key`` to a Kafka topic (batch)."""
-    (df.select(F.col(key).cast("string").alias("key"), F.to_json(F.struct(*df.columns)).alias("value"))
-     .write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save())
+    encode(df, key).write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()

@@ -31,6 +31,12 @@ def deduped(df: DataFrame, key: list[str], ts: str, delay: str = LATE) -> DataFr
     return df.dropDuplicates(key)
 
 
+def each_payment(tx: DataFrame) -> DataFrame:
+    """Distinct payments for results without windows. A stream passes whole: ``stores.run_once`` removes its repeats,
+    and no watermark drops what comes late."""
+    return tx if tx.isStreaming else tx.dropDuplicates(["transaction_id"])
+
+
 def _bounds(df: DataFrame) -> DataFrame:
     return (df.withColumn("window_start", F.col("window.start"))
             .withColumn("window_end", F.col("window.end")).drop("window"))
@@ -87,9 +93,9 @@ def category_window_counts(tx: DataFrame, delay: str = LATE) -> DataFrame:
                    .agg(F.count(F.lit(1)).alias("txn_count")))
 
 
-def high_value_alerts(tx: DataFrame, threshold=10_000, delay: str = LATE) -> DataFrame:
+def high_value_alerts(tx: DataFrame, threshold=10_000) -> DataFrame:
     """Stateless alert per payment above the threshold; the id is a hash of the transaction id."""
-    rows = deduped(tx, ["transaction_id"], "event_ts", delay)
+    rows = each_payment(tx)
     return (rows.where(F.col("amount") > threshold)
             .withColumn("alert_id", F.concat(F.lit("hv-"), F.sha2(F.col("transaction_id"), 256).substr(1, 24)))
             .withColumn("alert_type", F.lit("HIGH_VALUE_TRANSACTION")).withColumn("severity", F.lit("HIGH")))
@@ -101,9 +107,9 @@ def current_accounts(accounts: DataFrame) -> DataFrame:
     return accounts.groupBy("account_id").agg(latest.alias("s")).select("account_id", "s.*")
 
 
-def stream_table_join(tx: DataFrame, accounts: DataFrame, delay: str = LATE) -> DataFrame:
+def stream_table_join(tx: DataFrame, accounts: DataFrame) -> DataFrame:
     """Enrich each payment with its customer's current tier and points (stream-static join)."""
-    rows = deduped(tx, ["transaction_id"], "event_ts", delay)
+    rows = each_payment(tx)
     state = current_accounts(accounts).select(F.col("account_id").alias("customer_id"), "tier", "loyalty_points")
     return rows.join(state, "customer_id")
 

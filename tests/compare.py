@@ -8,6 +8,7 @@ import json
 import math
 
 import duckdb
+from pyspark.sql import Row
 
 from tessera.sources.tables import TABLES
 
@@ -21,6 +22,8 @@ def duck_connection(base: str):
 
 
 def _norm(v):
+    if isinstance(v, Row):
+        v = v.asDict()
     if v is None:
         return None
     if isinstance(v, float) and math.isnan(v):
@@ -41,8 +44,6 @@ def _norm(v):
         return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     return v
 
 
