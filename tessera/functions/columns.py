@@ -130,6 +130,14 @@ def json_scalar_text(v, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores after it while ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 # --- schema conformance ------------------------------------------------------
 
 def conform(df: DataFrame, ddl: str) -> DataFrame:
