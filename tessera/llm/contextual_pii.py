@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.columns import free_name
 from tessera.session import ensure_checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone", "id")
@@ -213,12 +214,16 @@ def mask_texts(texts: pd.Series, spans: pd.Series) -> pd.Series:
 
 
 def mask_private(docs: DataFrame) -> DataFrame:
-    """``docs`` with every private span replaced by its kind, such as ``<EMAIL>``; ``n_chars`` follows the text."""
+    """``docs`` with every private span replaced by its kind, such as ``<EMAIL>``; ``n_chars`` follows the text.
+
+    A null or empty text stays as it is; repeated rows all stay and are masked alike.
+    """
+    private = free_name(docs, "private")
     keys = ["doc_id", "text_hash"]
     spans = find_private(docs).where(F.size("spans") > 0).groupBy(*keys).agg(F.first("spans").alias("spans"))
-    spans = spans.select(F.struct(F.struct(*keys).alias("k"), "spans").alias("private"))
+    spans = spans.select(F.struct(F.struct(*keys).alias("k"), "spans").alias(private))
     key = F.struct(docs["doc_id"], F.xxhash64(docs["text"]))
-    joined = docs.join(spans, key.eqNullSafe(F.col("private.k")), "left")
-    text = F.pandas_udf(mask_texts, "string")(docs["text"], F.col("private.spans"))
+    joined = docs.join(spans, key.eqNullSafe(F.col(private)["k"]), "left")
+    text = F.pandas_udf(mask_texts, "string")(docs["text"], F.col(private)["spans"])
     fresh = {"text": text, "n_chars": F.length(text).cast("bigint")}
     return joined.select(*[fresh[c].alias(c) if c in fresh else docs[c] for c in docs.columns])

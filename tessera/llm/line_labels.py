@@ -163,7 +163,10 @@ def judge_lines(docs: DataFrame, model: LineModel, output: str = "verdict") -> D
 
 
 def keep_good_documents(docs: DataFrame, model: LineModel) -> DataFrame:
-    """Only the documents that the verdict keeps, with their own columns."""
+    """Only the documents that the verdict keeps, with their own columns.
+
+    Null and empty texts go; rows that repeat stay or go together.
+    """
     columns = docs.columns
     name = "verdict_" + "_".join(columns)
     return judge_lines(docs, model, name).where(F.col(name)["kept"]).select(*[docs[c] for c in columns])

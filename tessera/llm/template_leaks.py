@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from tessera.functions.columns import free_name
 from tessera.llm.hashing import mix, window_hashes
 
 NUMBER = re.compile(r"[$€£+-]?[0-9][0-9.,:/-]*\w{0,3}%?")
@@ -156,7 +157,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10, min_literals
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a benchmark item; rows with a null id are judged like others."""
-    leaks = find_leaks(docs, items).select(F.struct("doc_id", "text_hash").alias("leak")).distinct()
+    """``docs`` without those that hold a benchmark item; rows with a null id are judged like others.
+
+    Null and empty texts and repeated rows stay as they are.
+    """
+    leak = free_name(docs, "leak")
+    leaks = find_leaks(docs, items).select(F.struct("doc_id", "text_hash").alias(leak)).distinct()
     key = F.struct(docs["doc_id"].cast("bigint"), F.xxhash64(docs["text"]))
-    return docs.join(leaks, key.eqNullSafe(F.col("leak")), "left_anti")
+    return docs.join(leaks, key.eqNullSafe(F.col(leak)), "left_anti")

@@ -53,3 +53,8 @@ def test_plain_words_before_seeds_reveal_identifiers(spark):
     assert masked[12] == "his passport number <ID> was read"
     assert masked[13] == "reach our office at <ID>, not in building B-123456"
     assert "the 77-1234-5 of" in masked[14]
+
+
+def test_masking_leaves_columns_with_names_of_its_own(spark):
+    docs = spark.createDataFrame([(1, "mail a@b.org", "x", "y"), (2, None, None, None)], "doc_id bigint, text string, private string, SPANS string")
+    assert sorted(map(tuple, mask_private(docs).collect())) == [(1, "mail <EMAIL>", "x", "y"), (2, None, None, None)]

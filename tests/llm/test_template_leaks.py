@@ -47,3 +47,11 @@ def test_items_shorter_than_a_window(spark):
     found = found_items(spark, [question, f"{CLEAN}. {question} {CLEAN}", f"{CLEAN} the capital city of France", CLEAN],
                         [question, "How many legs do 3 dogs have?", "too short", ITEM])
     assert {k: r.share for k, r in found.items()} == {(0, 0): 1, (1, 0): 1}
+
+
+def test_columns_may_have_the_names_of_helpers(spark):
+    items = spark.createDataFrame([(1, ITEM)], "item_id bigint, text string")
+    docs = spark.createDataFrame([(1, ITEM, "x", 1), (2, CLEAN, "y", 2), (3, None, None, None)], "doc_id bigint, text string, leak string, text_hash int")
+    kept = without_leaks(docs, items)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [2, 3]
