@@ -199,8 +199,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, part_s
 
 
 def one_of_each(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without near-duplicates: the smallest id of each component stays, once; rows without an id all stay."""
-    found = near_duplicates(docs, shingle, percent)
-    dropped = found.where("component_id < doc_id").select("doc_id").distinct()
-    named, unnamed = docs.where(F.col("doc_id").isNotNull()), docs.where(F.col("doc_id").isNull())
-    return named.join(dropped, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id"]).unionByName(unnamed)
+    """``docs`` without near-duplicates: the smallest id of each component stays, once; rows without an id all stay.
+
+    Only rows whose id occurs more than once are shuffled to keep one of them; all others are filtered where they lie.
+    """
+    odd = (near_duplicates(docs, shingle, percent).where(F.col("doc_id").isNotNull()).groupBy("doc_id")
+           .agg((F.min("component_id") == F.col("doc_id")).alias("stays"), F.count(F.lit(1)).alias("n")).where("n > 1 or not stays").checkpoint())
+    repeated = docs.join(odd.where("stays").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(odd.select("doc_id"), "doc_id", "left_anti").select(*docs.columns).unionByName(repeated)
