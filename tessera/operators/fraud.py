@@ -69,16 +69,31 @@ def fraud_card_testing(tx: DataFrame, small=10, large=1000, within_minutes: int
 
 
 def fraud_repetition(tx: DataFrame, min_run: int = 6, gap_seconds: int = 3_600) -> DataFrame:
-    """Position of each payment in its run of equal amount and category with gaps under an hour."""
-    group = [KEY, AMT, "category"]
-    w = Window.partitionBy(*group).orderBy(TS, ID)
-    gap = F.unix_micros(TS) - F.lag(F.unix_micros(TS)).over(w)
-    starts = tx.where(F.col(AMT).isNotNull()).withColumn(
-        "_start", F.when(gap.isNull() | (gap >= gap_seconds * 1_000_000), 1).otherwise(0))
-    runs = starts.withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    pos = F.row_number().over(Window.partitionBy(*group, "_run").orderBy(TS, ID))
-    return (runs.withColumn("run_position", pos)
-            .withColumn("flagged", F.col("run_position") >= min_run).drop("_start", "_run"))
+    """Position of each payment in its run of equal amount and category with gaps under an hour.
+
+    Payments are dealt by day as well. One row per group and day says when its last payment was and how many belong to
+    a run still open at its end, so runs go on over midnight and a customer with most payments is spread over tasks.
+    """
+    group = [KEY, AMT, "_category"]
+    rows = (tx.where(F.col(KEY).isNotNull() & F.col(AMT).isNotNull()).withColumn("_day", F.to_date(TS))
+            .withColumn("_category", F.coalesce(F.concat(F.lit("="), "category"), F.lit(""))).repartition(*group, "_day"))
+    days = Window.partitionBy(*group).orderBy("_day")
+    lasts = (rows.groupBy(*group, "_day").agg(F.max(TS).alias("_end"))
+             .select(*group, "_day", F.lag("_end").over(days).alias("_carried_ts")))
+    w = Window.partitionBy(*group, "_day").orderBy(TS, ID)
+    gap = F.unix_micros(TS) - F.unix_micros(F.coalesce(F.lag(TS).over(w), "_carried_ts"))
+    placed = (rows.join(lasts, [*group, "_day"]).withColumn("_at", F.row_number().over(w))
+              .withColumn("_start", F.when(gap.isNull() | (gap >= gap_seconds * 1_000_000), F.col("_at"))))
+    # A day without a start adds all its payments to the open run; otherwise the run counts from the last start.
+    counted = F.sum("_n").over(days.rowsBetween(Window.unboundedPreceding, -1))
+    opened = F.last(F.col("_total") - F.col("_n") + F.col("_last_start") - 1, ignorenulls=True).over(days.rowsBetween(Window.unboundedPreceding, -1))
+    open_runs = (placed.groupBy(*group, "_day").agg(F.count(F.lit(1)).alias("_n"), F.max("_start").alias("_last_start"))
+                 .withColumn("_total", F.sum("_n").over(days)).select(*group, "_day", (counted - opened).alias("_open")))
+    since = F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    position = F.when(since.isNotNull(), F.col("_at") - since + 1).otherwise(F.col("_at") + F.col("_open"))
+    return (placed.join(open_runs, [*group, "_day"]).withColumn("run_position", position)
+            .withColumn("flagged", F.col("run_position") >= min_run)
+            .drop("_category", "_day", "_carried_ts", "_at", "_start", "_open"))
 
 
 def fraud_night(tx: DataFrame, night_before_hour: int = 6, min_amount=1000, max_prior: int = 5,

@@ -164,15 +164,30 @@ def union_cohorts(purchase_rows: DataFrame, young_below: int = 30, old_above: in
 
 
 def purchase_windows(lines: DataFrame) -> DataFrame:
-    """Per-customer rank by amount, running total by time, customer total and previous amount."""
-    by_amount = Window.partitionBy("customer_id").orderBy(F.desc(AMOUNT), F.asc("transaction_id"))
-    by_time = Window.partitionBy("customer_id").orderBy("transaction_ts", "transaction_id")
-    running = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("customer_id")
-    return (lines.withColumn("amount_rank", F.row_number().over(by_amount))
-            .withColumn("running_total", F.sum(AMOUNT).over(running))
-            .withColumn("customer_total", F.sum(AMOUNT).over(whole))
-            .withColumn("previous_amount", F.lag(AMOUNT).over(by_time)))
+    """Per-customer rank by amount, running total by time, customer total and previous amount.
+
+    ``lines`` have a customer and an amount. A customer's lines are dealt by day and by range of amounts (an eighth
+    of a power of two), and one row per day or range carries totals, last amounts and counts over to the next. A
+    customer with most of the lines is thus spread over as many tasks.
+    """
+    key, value = "customer_id", F.col(AMOUNT).cast("double")
+    rows = (lines.withColumn("_day", F.to_date("transaction_ts"))
+            .withColumn("_range", F.floor(8 * F.signum(value) * F.log2(1 + F.abs(value)))))
+    customer = Window.partitionBy(key)
+    earlier = customer.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    above = customer.orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    days = (rows.groupBy(key, "_day").agg(F.sum(AMOUNT).alias("_sum"), F.max_by(AMOUNT, F.struct("transaction_ts", "transaction_id")).alias("_last"))
+            .select(key, "_day", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"),
+                    F.lag("_last").over(customer.orderBy("_day")).alias("_carried"), F.sum("_sum").over(customer).alias("customer_total")))
+    ranges = (rows.groupBy(key, "_range").agg(F.count(F.lit(1)).alias("_n"))
+              .select(key, "_range", F.coalesce(F.sum("_n").over(above), F.lit(0)).alias("_above")))
+    in_day = Window.partitionBy(key, "_day").orderBy("transaction_ts", "transaction_id")
+    in_range = Window.partitionBy(key, "_range").orderBy(F.desc(AMOUNT), F.asc("transaction_id"))
+    return (rows.join(days, [key, "_day"])
+            .withColumn("running_total", F.col("_before") + F.sum(AMOUNT).over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .withColumn("previous_amount", F.coalesce(F.lag(AMOUNT).over(in_day), "_carried"))
+            .join(ranges, [key, "_range"]).withColumn("amount_rank", F.col("_above") + F.row_number().over(in_range))
+            .drop("_day", "_range", "_before", "_carried", "_above"))
 
 
 def top_n_per_group(lines: DataFrame, key: str = "customer_location", n: int = 3) -> DataFrame:
