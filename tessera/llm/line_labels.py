@@ -73,14 +73,31 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     return np.squeeze(top, axis) + np.log(np.exp(x - top).sum(axis=axis))
 
 
-def fit_field(documents: list[tuple[list[str], bool]], piece: int = 16, steps: int = 80, rate: float = 0.15,
-              ridge: float = 1e-3) -> LineModel:
+def fit_lines(documents: list[tuple[list[str], bool]]) -> LineModel:
+    """A field of lines, learned from labels of whole documents.
+
+    At first each document's label stands for each of its lines, taken alone. The weights that this gives tell the
+    lines apart: a menu in a good text looks like the menus of poor ones. These labels then train the field. Because
+    most labelled texts are all content or all boilerplate, each text of content also counts with one line of
+    boilerplate in its middle; otherwise the field would learn that labels never change.
+    """
+    alone = fit_field([(line_features([line]), np.array([int(good)])) for lines, good in documents for line in lines if line.strip(SEPARATORS)])
+    rows = [line_features(lines) for lines, _ in documents]
+    labelled = [(x, (x @ alone.weights >= 0).astype(int)) for x in rows]
+    boilerplate = [line for x, y in labelled for line in x[y == 0]]
+    content = [(x, y) for x, y in labelled if y.all()] if boilerplate else []
+    mixed = [(np.insert(x, len(x) // 2, boilerplate[k % len(boilerplate)], axis=0), np.insert(y, len(y) // 2, 0)) for k, (x, y) in enumerate(content)]
+    return fit_field(labelled + mixed)
+
+
+def fit_field(documents: list[tuple[np.ndarray, np.ndarray]], piece: int = 16, steps: int = 200, rate: float = 0.15,
+              ridge: float = 1e-4) -> LineModel:
     """Maximum-likelihood weights by forward-backward gradients (Adam steps).
 
-    Each document's label stands for all its lines; longer documents are cut into pieces of
+    A document is the features of its lines and a label for each, 1 for content; longer ones are cut into pieces of
     ``piece`` lines. Without documents every weight is 0, which labels every line content.
     """
-    parts = [(line_features(lines)[k:k + piece], good) for lines, good in documents for k in range(0, len(lines), piece)]
+    parts = [(x[k:k + piece], y[k:k + piece]) for x, y in documents for k in range(0, len(x), piece)]
     n_features = line_features(["x"]).shape[1]
     theta = np.zeros(n_features + 4)
     if not parts:
@@ -89,10 +106,12 @@ def fit_field(documents: list[tuple[list[str], bool]], piece: int = 16, steps: i
     x, mask = np.zeros((n, longest, n_features)), np.zeros((n, longest), dtype=bool)
     for i, (rows, _) in enumerate(parts):
         x[i, :len(rows)], mask[i, :len(rows)] = rows, True
-    y = np.array([int(good) for _, good in parts])
+    y = np.zeros((n, longest), dtype=int)
+    for i, (_, labels) in enumerate(parts):
+        y[i, :len(labels)] = labels
     moved = mask[:, 1:].sum()
     truth = np.zeros((2, 2))
-    np.add.at(truth, (y, y), mask[:, 1:].sum(axis=1))
+    np.add.at(truth, (y[:, :-1][mask[:, 1:]], y[:, 1:][mask[:, 1:]]), 1)
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
         moves = theta[-4:].reshape(2, 2)
@@ -109,7 +128,7 @@ def fit_field(documents: list[tuple[list[str], bool]], piece: int = 16, steps: i
         inside = np.exp(ahead[:, :, 1] + behind[:, :, 1] - total[:, None]) * mask
         pairs = np.exp(ahead[:, :-1, :, None] + moves + (score[:, 1:] + behind[:, 1:])[:, :, None, :]
                        - total[:, None, None, None]) * mask[:, 1:, None, None]
-        slope = np.concatenate([np.einsum("nt,ntf->f", y[:, None] * mask - inside, x) / mask.sum(),
+        slope = np.concatenate([np.einsum("nt,ntf->f", y * mask - inside, x) / mask.sum(),
                                 (truth - pairs.sum(axis=(0, 1))).ravel() / max(moved, 1)]) - ridge * theta
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope ** 2
         theta = theta + rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
@@ -125,7 +144,7 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, limit: int = 2000) -> Lin
               .agg(F.min("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
     rows = (docs.select("doc_id", "text").where(F.col("text").isNotNull())
             .join(F.broadcast(chosen), "doc_id").select("text", "quality").limit(limit).collect())
-    return fit_field([(row.text.split("\n"), row.quality == 1) for row in rows])
+    return fit_lines([(row.text.split("\n"), row.quality == 1) for row in rows])
 
 
 def judge_text(text: str | None, model: LineModel, min_content: float = 0.5) -> tuple:

@@ -2,7 +2,7 @@ from collections import Counter
 
 import numpy as np
 
-from tessera.llm.line_labels import LineModel, content_lines, fit_field, fit_line_model, judge_lines, judge_text, \
+from tessera.llm.line_labels import LineModel, content_lines, fit_line_model, fit_lines, judge_lines, judge_text, \
     keep_good_documents, line_features
 
 GOOD = ["The river runs past the old mill and on to the sea.", "Nobody knew who had built the bridge.",
@@ -11,7 +11,7 @@ JUNK = ["Home | News | Login | Help", "BUY!! NOW!! CHEAP!!", "a### b$$$ c%%% d&&
 
 
 def test_field_learns_lines_and_viterbi_is_the_best_labelling():
-    model = fit_field([(GOOD, True), (JUNK, False)] * 5)
+    model = fit_lines([(GOOD, True), (JUNK, False)] * 5)
     assert all(content_lines(model, GOOD)) and not any(content_lines(model, JUNK))
     lines = GOOD[:2] + JUNK[:3] + GOOD[2:4]
     score = line_features(lines) @ model.weights
@@ -20,6 +20,16 @@ def test_field_learns_lines_and_viterbi_is_the_best_labelling():
     assert np.isclose(value([int(x) for x in content_lines(model, lines)]), max(map(value, labels)))
 
 
+def test_menus_in_good_texts_are_marked():
+    """Poor texts also have plain lines, good ones a menu now and then."""
+    poor = JUNK[:9] + GOOD[:3]
+    model = fit_lines([(GOOD, True), (GOOD[:5] + JUNK[:1] + GOOD[:5], True), (poor, False), (JUNK, False)] * 5)
+    text = GOOD[:6] + JUNK[:3] + GOOD[:6] + JUNK[:1]
+    assert content_lines(model, text) == [True] * 6 + [False] * 3 + [True] * 6 + [False]
+    share = judge_text("\n".join(text), model)[6]
+    assert 0.5 < share < 1
+
+
 def test_counts_equal_plain_loops():
     text = "a b c a b c d\n\nx y\nx y\n  é #$\n" + "one two three " * 3
     words = text.encode().split()
