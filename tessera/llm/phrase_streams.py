@@ -1,10 +1,11 @@
 """Collocations: phrases of two to five words that occur more often than their parts suggest.
 
-Counting takes three scans, because most phrases are rare and must never reach a shuffle as text:
+Counting takes four scans, because most phrases are rare and must never reach a shuffle as text:
 
 1. Word hashes are counted. A fixed-size bitmap keeps which of them are frequent.
-2. Pairs of words that both pass the bitmap are counted, and give a second bitmap.
-3. Phrases whose words and pairs all pass are counted by their text, so the counts are exact.
+2. Pairs of words that both pass the bitmap are counted, and give a second bitmap; likewise triples of
+   words whose two pairs pass.
+3. Phrases whose words, pairs and triples all pass are counted by their text, so the counts are exact.
 
 A phrase cannot be frequent unless its parts are. A full bitmap lets more phrases through to the
 next count and loses none, so its size need not grow with the corpus.
@@ -28,7 +29,9 @@ from tessera.llm.hashing import mix, prefix_sums, span_hashes, text_bytes, windo
 from tessera.session import ensure_checkpoint_dir
 
 LONGEST = 5
-SLICE_BYTES = 1 << 22
+#: Phrases that a task holds before it sends their counts.
+HELD_PHRASES = 1 << 17
+SLICE_BYTES = 1 << 21
 #: Bits in one row of Spark's bitmap aggregate.
 BITMAP_ROW = 1 << 15
 
@@ -39,13 +42,15 @@ GAP[list(b" \t")] = True
 
 
 def slices(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
-    """The texts of each language as bytes, A to Z in lower case, cut at breaks into slices of a few megabytes."""
+    """The texts of each language as bytes, A to Z in lower case, cut at breaks into slices of about two megabytes."""
     for lang, texts in batch.to_pandas().groupby("lang")["text"]:
-        data = text_bytes("\n".join(texts), lower=True)
-        breaks = np.flatnonzero(BREAK[data])
-        after = np.searchsorted(breaks, np.arange(SLICE_BYTES, len(data), SLICE_BYTES))
-        for part in np.split(data, np.unique(breaks[after[after < len(breaks)]])):
-            yield lang, part
+        ends = texts.str.len().cumsum() // SLICE_BYTES
+        for _, some in texts.groupby(ends):
+            data = text_bytes("\n".join(some), lower=True)
+            breaks = np.flatnonzero(BREAK[data])
+            after = np.searchsorted(breaks, np.arange(SLICE_BYTES, len(data), SLICE_BYTES))
+            for part in np.split(data, np.unique(breaks[after[after < len(breaks)]])):
+                yield lang, part
 
 
 class Words:
@@ -79,7 +84,8 @@ def passes(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
 def frequent_hashes(docs: DataFrame, size: int, least: int, bits: int, parts: np.ndarray | None = None) -> np.ndarray:
     """A bitmap of ``bits`` bits, set for every phrase of ``size`` words that occurs ``least`` times.
 
-    With the bitmap ``parts`` of phrases one word shorter, only phrases whose two parts pass are counted.
+    With the bitmap ``parts`` of phrases one word shorter, only phrases whose two parts pass are counted. Hashes have
+    32 bits here, which keeps the shuffle small; phrases that share one can only set a bit too many.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,7 +95,7 @@ def frequent_hashes(docs: DataFrame, size: int, least: int, bits: int, parts: np
                 if parts is not None and len(whole):
                     known = passes(words.phrases(size - 1)[0], parts)
                     whole = whole & known[1:] & known[:-1]
-                values, counts = np.unique(hashes[whole] % np.uint64(1 << 63), return_counts=True)
+                values, counts = np.unique(hashes[whole] & np.uint64(0xFFFFFFFF), return_counts=True)
                 yield pa.record_batch([values.astype(np.int64), counts], names=["phrase", "n"])
 
     frequent = docs.mapInArrow(scan, "phrase bigint, n bigint").groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
@@ -104,27 +110,43 @@ def frequent_hashes(docs: DataFrame, size: int, least: int, bits: int, parts: np
 
 def phrase_counts(docs: DataFrame, least: int, bits: int) -> DataFrame:
     """``lang``, ``phrase`` and ``f`` of all frequent phrases; a null phrase has the number of all words."""
-    words_bitmap = frequent_hashes(docs, 1, least, bits)
-    pairs_bitmap = frequent_hashes(docs, 2, least, bits, words_bitmap)
+    bitmaps = [frequent_hashes(docs, 1, least, bits)]
+    for size in (2, 3):
+        bitmaps.append(frequent_hashes(docs, size, least, bits, bitmaps[-1]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, texts = {}, {}
+
+        def sent() -> pa.RecordBatch:
+            langs, phrases = zip(*(texts[key] for key in counts))
+            batch = pa.record_batch([pa.array(langs, pa.string()), pa.array(phrases, pa.string()), pa.array(counts.values(), pa.int64())],
+                                    names=["lang", "phrase", "f"])
+            counts.clear()
+            texts.clear()
+            return batch
+
         for batch in batches:
             for lang, data in slices(batch):
                 words = Words(lang, data)
-                phrases, counts = [None], [len(words.starts)]
-                linked = passes(words.phrases(2)[0], pairs_bitmap)
+                texts[lang] = lang, None
+                counts[lang] = counts.get(lang, 0) + len(words.starts)
                 for size in range(1, LONGEST + 1):
                     hashes, whole = words.phrases(size)
-                    if size == 1:
-                        whole = whole & passes(hashes, words_bitmap)
-                    for k in range(size - 1):
-                        whole = whole & linked[k:k + len(whole)]
+                    if size <= len(bitmaps):
+                        known = passes(hashes, bitmaps[size - 1])
+                    for k in range(max(size - len(bitmaps), 0) + 1):
+                        whole = whole & known[k:k + len(whole)]
                     at = np.flatnonzero(whole)
-                    _, first, n = np.unique(hashes[at], return_index=True, return_counts=True)
-                    phrases += [words.text(i, size) for i in at[first].tolist()]
-                    counts += n.tolist()
-                yield pa.record_batch([pa.array([lang] * len(counts), pa.string()), pa.array(phrases, pa.string()),
-                                       pa.array(counts, pa.int64())], names=["lang", "phrase", "f"])
+                    keys, first, n = np.unique(hashes[at], return_index=True, return_counts=True)
+                    for key, i, more in zip(keys.tolist(), at[first].tolist(), n.tolist()):
+                        if key in counts:
+                            counts[key] += more
+                        else:
+                            counts[key], texts[key] = more, (lang, words.text(i, size))
+                if len(counts) > HELD_PHRASES:
+                    yield sent()
+        if counts:
+            yield sent()
 
     return (docs.mapInArrow(scan, "lang string, phrase string, f bigint").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
             .where((F.col("f") >= least) | F.col("phrase").isNull()))

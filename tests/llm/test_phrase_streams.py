@@ -61,9 +61,10 @@ def test_long_texts_are_cut_between_pieces(spark, monkeypatch):
     whole = {lang: "\n".join(t or "" for t, other in rows if (other or "und") == lang) for lang in ("en", "fr", "und")}
     parts = {}
     for lang, data in phrase_streams.slices(batch):
-        assert not parts.get(lang) or phrase_streams.BREAK[data[0]]
-        parts[lang] = parts.get(lang, b"") + data.tobytes()
-    assert {k: v.decode() for k, v in parts.items()} == {k: re.sub("[A-Z]", lambda m: m[0].lower(), v) for k, v in whole.items()}
+        parts.setdefault(lang, []).append(re.split(r"[.,;:!?\x0A-\x0D]", data.tobytes().decode()))
+    for lang, text in whole.items():
+        pieces = re.split(r"[.,;:!?\x0A-\x0D]", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        assert len(parts[lang]) > 1 and [p for part in parts[lang] for p in part if p] == [p for p in pieces if p]
 
 
 def test_no_rows(spark):
