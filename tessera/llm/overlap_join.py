@@ -198,12 +198,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, part_s
             .select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")))
 
 
-def one_of_each(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+def one_of_each(docs: DataFrame, shingle: int = 5, percent: int = 80, max_broadcast: int = 4_000_000) -> DataFrame:
     """``docs`` without near-duplicates: the smallest id of each component stays, once; rows without an id all stay.
 
-    Only rows whose id occurs more than once are shuffled to keep one of them; all others are filtered where they lie.
+    Only rows whose id occurs more than once are shuffled to keep one of them. Up to ``max_broadcast`` ids to drop (8 bytes
+    each) go to the documents, which are then filtered where they lie; beyond that both are joined, with the same result.
     """
     odd = (near_duplicates(docs, shingle, percent).where(F.col("doc_id").isNotNull()).groupBy("doc_id")
            .agg((F.min("component_id") == F.col("doc_id")).alias("stays"), F.count(F.lit(1)).alias("n")).where("n > 1 or not stays").checkpoint())
-    repeated = docs.join(odd.where("stays").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(odd.select("doc_id"), "doc_id", "left_anti").select(*docs.columns).unionByName(repeated)
+    sent = F.broadcast if odd.count() <= max_broadcast else lambda ids: ids
+    repeated = docs.join(sent(odd.where("stays").select("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(sent(odd.select("doc_id")), "doc_id", "left_anti").select(*docs.columns).unionByName(repeated)

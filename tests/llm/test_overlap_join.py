@@ -61,7 +61,8 @@ def test_one_of_each_keeps_columns_and_smallest_id(spark):
     words = " ".join(f"w{i}" for i in range(80))
     docs = spark.createDataFrame([(2, words, "x", 1), (1, words + " end", "y", 1), (3, "other text", None, 1), (None, None, None, 1)],
                                  "doc_id bigint, text string, component_id string, part int")
-    got = one_of_each(docs)
-    assert got.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in got.collect()) == [0, 1, 3]
+    for limit in (4_000_000, 0):
+        got = one_of_each(docs.unionByName(docs.where("doc_id = 3")), max_broadcast=limit)
+        assert got.columns == docs.columns
+        assert sorted(r.doc_id or 0 for r in got.collect()) == [0, 1, 3]
     assert one_of_each(docs.limit(0)).count() == 0
