@@ -49,7 +49,7 @@ def match_blocks(window: int):
     return match
 
 
-def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 20, bin_runs: int = 40_000) -> DataFrame:
     """``doc_id, n_words, n_removed, kept_text`` for every row: words outside repeated windows, joined by spaces.
 
     A word goes when a window of ``window`` words covers it that also starts earlier: in a document with a
@@ -57,7 +57,8 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     id the one with the smaller hash does. A row delivered twice counts once, and both rows get its result.
     Null and empty texts have no words.
     """
-    spans = repeated_spans(docs, WORDS, match_blocks(window), window, max(window // 4, 1), keep_first=True)
+    spans = repeated_spans(docs, WORDS, match_blocks(window), window, max(window // 4, 1), keep_first=True,
+                           bin_runs=bin_runs)
 
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         rows = []

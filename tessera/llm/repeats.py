@@ -4,7 +4,8 @@ Texts are sequences of units: bytes, or hashes of words. Consecutive windows tha
 smallest short hash (their mark) form a run, so equal windows anywhere lie in runs with equal
 marks. Only runs whose mark occurs twice are looked at, and of equal runs only the first is read:
 a passage that many documents copy arrives once. Runs with equal marks then meet in bins, where a
-matcher finds the windows they have in common.
+matcher finds the windows they have in common. A mark with more runs than a bin should hold, such as
+a phrase of a third of all documents, is never brought together: Spark counts the windows of its runs by hash.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from tessera.llm.hashing import mix, prefix_sums, sliding_min, span_hashes, text
 from tessera.session import ensure_checkpoint_dir, job_dir
 
 
-
 class Units(NamedTuple):
     """How a text is taken apart: ``parts`` of its bytes that ``glue`` joins again, and their ``values``."""
 
@@ -69,12 +69,53 @@ def spans_of(starts: np.ndarray, window: int) -> list[tuple[int, int]]:
     return list(zip(starts[np.append(0, cuts + 1)].tolist(), (starts[np.append(cuts, len(starts) - 1)] + window).tolist()))
 
 
+def by_document(runs: DataFrame) -> DataFrame:
+    """One row per document with the ``runs`` that it is to show."""
+    return (runs.groupBy("id", "text_hash")
+            .agg(F.sort_array(F.collect_set(F.struct("first", "n", "mark", "run", "copied"))).alias("runs")))
+
+
+def count_windows(docs: DataFrame, runs: DataFrame, units: Units, window: int, keep_first: bool) -> DataFrame:
+    """``runs`` with their ``spans`` of repeated windows, found by grouping window hashes.
+
+    Windows are told apart by their hash and their mark, 128 bits together. Tasks count before the
+    shuffle, so a window that very many runs share costs each task one row.
+    """
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc_id, text_hash, text, chosen in zip(*(c.to_pylist() for c in batch.columns)):
+                prefix = prefix_sums(units.values(text_bytes(text)))
+                for r in chosen:
+                    starts = np.arange(r["first"], r["first"] + r["n"] - window + 1)
+                    rows.append((r["mark"], doc_id, text_hash, r["first"], span_hashes(prefix, starts, starts + window).view(np.int64)))
+            types = (*[pa.int64()] * 4, pa.list_(pa.int64()))
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 5, types)],
+                                  names=["mark", "id", "text_hash", "first", "hashes"])
+
+    def merge(starts: pd.Series) -> pd.Series:
+        return pd.Series([[{"a": a, "b": b} for a, b in spans_of(np.unique(x), window)] for x in starts])
+
+    run = ["id", "text_hash", "first"]
+    windows = (docs.join(by_document(runs), ["id", "text_hash"])
+               .mapInArrow(hash_windows, "mark bigint, id bigint, text_hash bigint, first bigint, hashes array<bigint>")
+               .select("mark", *run, F.posexplode("hashes").alias("at", "hash"))
+               .withColumn("place", F.struct("id", "text_hash", F.col("first") + F.col("at"))))
+    repeated = (windows.groupBy("mark", "hash").agg(F.min("place").alias("origin"), F.max("place").alias("last"))
+                .where("origin != last").drop("last"))
+    hits = windows.join(repeated, ["mark", "hash"])
+    hits = hits.where("place != origin") if keep_first else hits
+    spans = F.pandas_udf(merge, "array<struct<a:bigint,b:bigint>>")
+    found = hits.groupBy(*run).agg(F.collect_list("at").alias("at")).select(*run, spans("at").alias("spans"))
+    return runs.join(found, run, "left").withColumn("spans", F.coalesce("spans", F.array().cast("array<struct<a:bigint,b:bigint>>")))
+
+
 def repeated_spans(docs: DataFrame, units: Units, matcher: Matcher, window: int, mark: int, keep_first: bool,
                    bin_runs: int = 40_000) -> DataFrame:
     """``id, text_hash, spans``: the units covered by repeated windows, for each document that has any.
 
     With ``keep_first`` a window's first place (by id, then position) does not count as repeated. One task
-    matches about ``bin_runs`` runs at a time.
+    matches about ``bin_runs`` runs at a time; marks with more runs than that are counted by window instead.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -100,12 +141,17 @@ def repeated_spans(docs: DataFrame, units: Units, matcher: Matcher, window: int,
     path = job_dir(spark, "repeats", fresh=True)
     runs.drop("low", "high").join(marks, "mark").write.parquet(path)
     shared = spark.read.parquet(path)
-    bins = max(1, shared.count() // bin_runs)
+    total, largest = shared.groupBy("mark").count().agg(F.sum("count"), F.max("count")).first()
+    bins = max(1, (total or 0) // bin_runs)
     place = F.struct("id", "text_hash", "first")
     originals = (shared.groupBy("mark", "run", "n").agg(F.min(place).alias("a"), F.max(place).alias("b"))
                  .select("a.*", "mark", "run", "n", (F.col("a") != F.col("b")).alias("copied")))
-    chosen = (originals.groupBy("id", "text_hash")
-              .agg(F.sort_array(F.collect_set(F.struct("first", "n", "mark", "run", "copied"))).alias("runs")))
+    binned, counted = originals, None
+    if (largest or 0) > bin_runs:
+        crowded = originals.groupBy("mark").count().where(F.col("count") > bin_runs).select("mark").checkpoint()
+        if not crowded.isEmpty():
+            binned = originals.join(crowded, "mark", "left_anti")
+            counted = count_windows(docs, originals.join(crowded, "mark", "left_semi"), units, window, keep_first)
 
     def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,8 +177,9 @@ def repeated_spans(docs: DataFrame, units: Units, matcher: Matcher, window: int,
         return group.drop(columns=["bin", "content"]).assign(spans=spans)
 
     fields = "mark bigint, run bigint, n bigint, id bigint, text_hash bigint, first bigint, copied boolean"
-    matched = (docs.join(chosen, ["id", "text_hash"]).mapInArrow(cut_runs, f"bin bigint, {fields}, content binary")
-               .groupBy("bin").applyInPandas(match, f"{fields}, spans array<struct<a:bigint,b:bigint>>").checkpoint())
+    matched = (docs.join(by_document(binned), ["id", "text_hash"]).mapInArrow(cut_runs, f"bin bigint, {fields}, content binary")
+               .groupBy("bin").applyInPandas(match, f"{fields}, spans array<struct<a:bigint,b:bigint>>"))
+    matched = (matched if counted is None else matched.unionByName(counted)).checkpoint()
     shifted = lambda spans: F.transform(spans, lambda s: F.struct((F.col("first") + s["a"]).alias("a"), (F.col("first") + s["b"]).alias("b")))
     whole = F.array(F.struct(F.lit(0).cast("bigint").alias("a"), F.col("n").alias("b")))
     once = matched if keep_first else matched.where("not copied")

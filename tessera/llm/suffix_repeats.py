@@ -59,13 +59,14 @@ def match_suffixes(window: int):
     return match
 
 
-def remove_repeated_bytes(docs: DataFrame, window: int = 200) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, window: int = 200, bin_runs: int = 40_000) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` for every row: the UTF-8 bytes outside repeated windows.
 
     Every copy goes, the first one too; windows never cross documents, and overlapping ones count. A row
     delivered twice counts once, and both rows get its result. Null and empty texts have no bytes.
     """
-    spans = repeated_spans(docs, BYTES, match_suffixes(window), window, min(32, window), keep_first=False)
+    spans = repeated_spans(docs, BYTES, match_suffixes(window), window, min(32, window), keep_first=False,
+                           bin_runs=bin_runs)
 
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         rows = []

@@ -35,26 +35,30 @@ def repeated(units, window, keep_first):
     return gone
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_words(spark, seed):
+#: Seeds, and how many runs may share a mark before their windows are counted instead.
+CASES = [(0, 40_000), (1, 40_000), (2, 40_000), (0, 5), (1, 1)]
+
+
+@pytest.mark.parametrize("seed, bin_runs", CASES)
+def test_words(spark, seed, bin_runs):
     rows = made_rows(seed)
     docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id bigint, text string, spans int")
     units = {i: (t or "").encode().split() for i, t in rows}
     gone = repeated(units, 8, True)
-    got = remove_repeats(docs, 8).collect()
+    got = remove_repeats(docs, 8, bin_runs).collect()
     assert len(got) == len(rows)
     for r in got:
         kept = b" ".join(w for i, w in enumerate(units[r.doc_id]) if i not in gone[r.doc_id]).decode()
         assert (r.n_words, r.n_removed, r.kept_text) == (len(units[r.doc_id]), len(gone[r.doc_id]), kept), r.doc_id
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_bytes(spark, seed):
+@pytest.mark.parametrize("seed, bin_runs", CASES)
+def test_bytes(spark, seed, bin_runs):
     rows = made_rows(seed)
     docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id bigint, text string, spans int")
     units = {i: (t or "").encode() for i, t in rows}
     gone = repeated(units, 50, False)
-    got = remove_repeated_bytes(docs, 50).collect()
+    got = remove_repeated_bytes(docs, 50, bin_runs).collect()
     assert len(got) == len(rows)
     for r in got:
         data, out = units[r.doc_id], gone[r.doc_id]
