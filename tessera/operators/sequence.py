@@ -65,52 +65,40 @@ def range_sums(rows: DataFrame, keys: list[str], ts: str, tiebreak: str, sums: d
     ``(offset_seconds, "incl" | "excl")`` meaning ``ts <= t + offset`` or ``ts < t + offset``.
     ``lower`` is ``None`` (unbounded), ``(offset_seconds, "incl" | "excl")`` meaning
     ``ts >= t + offset`` or ``ts > t + offset`` (offsets are usually negative), or a dict
-    giving each sum its own lower bound; all sums share one pass over the data.
+    giving each sum its own lower bound; all sums share one pass over the data: each row brings its
+    probes along, and the values read at them meet their row again in one window.
     ``where`` limits which rows receive values (others get null); all rows contribute.
     """
     lowers = dict(lower) if isinstance(lower, dict) else {n: lower for n in sums}
     bounds = sorted({b for b in lowers.values() if b is not None})
-    t_us = F.unix_micros(F.col(ts))
-    base = rows.select(*keys, F.col(tiebreak).alias("_tb"), t_us.alias("_t"),
-                       *[F.coalesce(c, F.lit(0)).alias(f"_c_{n}") for n, c in sums.items()],
-                       (where if where is not None else F.lit(True)).alias("_want"))
-    real = base.select(*keys, "_tb", "_t", *[f"_c_{n}" for n in sums], F.lit(0).alias("_side"),
-                       F.lit("").alias("_role"))
-    wanted = base.where(F.col("_want"))
-    zero = {n: F.lit(0).cast(real.schema[f"_c_{n}"].dataType) for n in sums}
-
-    def probe(bound, role, is_upper):
-        offset, kind = bound
-        if is_upper:
-            side = 1 if kind == "incl" else -1
-        else:
-            side = -1 if kind == "incl" else 1
-        return wanted.select(*keys, "_tb", (F.col("_t") + offset * _MICROS).alias("_t"),
-                             *[zero[n].alias(f"_c_{n}") for n in sums], F.lit(side).alias("_side"),
-                             F.lit(role).alias("_role"))
-
-    parts = real
+    before, after = -1, 1
+    probes = [(f"lo{j}", offset, before if kind == "incl" else after) for j, (offset, kind) in enumerate(bounds)]
     if upper != SELF:
-        parts = parts.unionByName(probe(upper, "hi", True))
-    for j, bound in enumerate(bounds):
-        parts = parts.unionByName(probe(bound, f"lo{j}", False))
-    parts = parts.withColumn("_b", F.floor(F.col("_t") / (bucket_seconds * _MICROS)))
-    order = [F.col("_t"), F.col("_side"), F.col("_tb")]
-    done = _bucketed_running(parts, keys, order, list(sums))
-    at = done.select(*keys, "_tb", "_role", *[F.col(f"_p_{n}").alias(n) for n in sums])
-
-    hi_role = "" if upper == SELF else "hi"
-    hi = at.where(F.col("_role") == hi_role).drop("_role")
+        probes.append(("hi", upper[0], after if upper[1] == "incl" else before))
+    point = lambda role, offset, side: F.struct(F.lit(role).alias("_role"), F.lit(side).alias("_side"),
+                                                (F.unix_micros(F.col(ts)) + offset * _MICROS).alias("_t"))
+    own = point("", 0, 0)
+    wanted = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
+    line = rows.select(F.struct("*").alias("_row"), *keys, F.col(tiebreak).alias("_tb"), wanted.alias("_want"),
+                       *[F.coalesce(c, F.lit(0)).alias(f"_c_{n}") for n, c in sums.items()],
+                       F.inline(F.when(wanted, F.array(own, *[point(*p) for p in probes])).otherwise(F.array(own))))
+    is_row = F.col("_role") == ""
+    parts = line.select(*keys, "_tb", "_want", "_role", "_side", "_t", F.when(is_row, F.col("_row")).alias("_row"),
+                        *[F.when(is_row, F.col(f"_c_{n}")).otherwise(F.lit(0)).cast(line.schema[f"_c_{n}"].dataType).alias(f"_c_{n}")
+                          for n in sums],
+                        F.floor(F.col("_t") / (bucket_seconds * _MICROS)).alias("_b"))
+    done = _bucketed_running(parts, keys, [F.col("_t"), F.col("_side"), F.col("_tb")], list(sums))
+
+    same_row = Window.partitionBy(*keys, "_tb")
+    at = lambda role, n: F.max(F.when(F.col("_role") == role, F.col(f"_p_{n}"))).over(same_row)
+    known = F.col("_want")
+    for key in keys:
+        known = known & F.col(key).isNotNull()
+    values = {n: at("" if upper == SELF else "hi", n) for n in sums}
     for j, bound in enumerate(bounds):
-        names = [n for n in sums if lowers[n] == bound]
-        lo = at.where(F.col("_role") == f"lo{j}").select(*keys, "_tb", *[F.col(n).alias(f"_lo_{n}") for n in names])
-        hi = hi.join(lo, [*keys, "_tb"], "left")
-        for n in names:
-            hi = hi.withColumn(n, F.col(n) - F.coalesce(F.col(f"_lo_{n}"), F.lit(0))).drop(f"_lo_{n}")
-    if upper == SELF and where is not None:
-        hi = hi.join(wanted.select(*keys, "_tb"), [*keys, "_tb"], "left_semi")
-    result = hi.withColumnRenamed("_tb", tiebreak)
-    return rows.join(result, [*keys, tiebreak], "left")
+        values |= {n: values[n] - at(f"lo{j}", n) for n in sums if lowers[n] == bound}
+    result = done.select("_row", "_role", *[F.when(known, value).alias(f"_v_{n}") for n, value in values.items()])
+    return result.where(is_row).select("_row.*", *[F.col(f"_v_{n}").alias(n) for n in sums])
 
 
 def prefix_before(rows: DataFrame, keys: list[str], ts: str, tiebreak: str,
