@@ -178,3 +178,15 @@ def user_sessions(parts: DataFrame) -> DataFrame:
     return (whole.where("first_user is not null")
             .select("session_id", F.col("first_user.value").alias("user_id"), "start_ts", "end_ts", seconds.alias("duration_seconds"),
                     F.col("first_device.value").alias("device_type"), "event_count"))
+
+
+def daily_registrations(accounts: DataFrame, start=None, end=None) -> DataFrame:
+    """New accounts per registration date, both ends of the range included, in order of date."""
+    day = F.col("registration_date").cast("date")
+    rows = accounts.where(day.isNotNull())
+    if start is not None:
+        rows = rows.where(day >= F.lit(start).cast("date"))
+    if end is not None:
+        rows = rows.where(day <= F.lit(end).cast("date"))
+    return (rows.groupBy(day.alias("registration_date")).agg(F.count(F.lit(1)).alias("registrations"))
+            .orderBy("registration_date"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.columns import norm_upper
 from tessera.operators.sequence import SELF, prefix_before, range_sums
 
 KEY, TS, ID, AMT = "customer_id", "event_ts", "transaction_id", "amount"
@@ -283,3 +284,24 @@ def suspicious_vs_average(tx: DataFrame, as_of, factor: int = 5, hours: int = 24
     end = F.lit(as_of).cast("timestamp")
     recent = valid.where((F.col(TS) >= end - F.expr(f"INTERVAL {hours} HOURS")) & (F.col(TS) < end))
     return (recent.join(means, KEY).where(F.col(AMT) > factor * F.col("customer_avg")))
+
+
+def fraud_rule_quality(detections: DataFrame, payments: DataFrame) -> DataFrame:
+    """Precision and recall of every fraud type, and of all together, against the investigated payments.
+
+    A payment counts once for a type however often it was detected. Payments that nobody investigated
+    count as flagged only. The row for all types is there even when nothing was flagged.
+    """
+    flags = detections.select(ID, norm_upper("fraud_type").alias("fraud_type")).distinct()
+    flagged = flags.join(payments.select(ID, "is_fraud"), ID)
+    fraud = F.col("is_fraud") == 1
+    counts = [F.count(F.lit(1)).alias("flagged"), F.count(F.when(fraud, 1)).alias("confirmed"),
+              F.count(F.when(F.col("is_fraud") == 0, 1)).alias("refuted")]
+    each = flagged.groupBy(F.lit("type").alias("level"), "fraud_type").agg(*counts)
+    together = (flagged.dropDuplicates([ID]).agg(*counts)
+                .select(F.lit("all").alias("level"), F.lit("ALL").alias("fraud_type"), "flagged", "confirmed", "refuted"))
+    known = payments.agg(F.count(F.when(fraud, 1)).alias("_known"))
+    share = lambda part, whole: F.when(whole > 0, part / whole)
+    return (each.unionByName(together).crossJoin(known)
+            .withColumn("precision", share(F.col("confirmed"), F.col("confirmed") + F.col("refuted")))
+            .withColumn("recall", share(F.col("confirmed"), F.col("_known"))).drop("_known"))

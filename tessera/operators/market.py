@@ -234,3 +234,22 @@ def change_events(rows: DataFrame, table: str, key: str, changed_at: str) -> Dat
     operation = F.when(norm_upper("status") == "OPEN", "INSERT").otherwise("UPDATE")
     return rows.select(F.col(key).cast("string").alias("message_key"), operation.alias("operation"), F.lit(table).alias("table_name"),
                        F.struct(*rows.columns).alias("data"), F.col(changed_at).alias("changed_at"))
+
+
+def order_executions(orders: DataFrame, trades: DataFrame) -> DataFrame:
+    """Every order beside the trades that executed it, and how far its reported fill is from them.
+
+    A trade executes the orders it names as buyer and as seller, once if both are the same. Orders
+    without trades stay, with a quantity of 0; trades of unknown orders are left out.
+    """
+    named = F.array_distinct(F.array("buy_order_id", "sell_order_id"))
+    fills = (trades.select(F.explode(named).alias("order_id"), "quantity", notional().alias("value"), "trade_ts")
+             .where(F.col("order_id").isNotNull()).groupBy("order_id")
+             .agg(F.count(F.lit(1)).alias("trade_count"), F.sum("quantity").alias("executed"), F.sum("value").alias("value"),
+                  F.min("trade_ts").alias("first_fill_ts"), F.max("trade_ts").alias("last_fill_ts")))
+    reported = orders.groupBy("order_id").agg(F.coalesce(F.max("filled_quantity"), F.lit(0)).alias("reported_quantity"))
+    executed = F.coalesce("executed", F.lit(0))
+    return reported.join(fills, "order_id", "left").select(
+        "order_id", F.coalesce("trade_count", F.lit(0)).alias("trade_count"), executed.alias("executed_quantity"),
+        (F.col("value").cast("double") / F.col("executed").cast("double")).alias("avg_fill_price"), "first_fill_ts",
+        "last_fill_ts", "reported_quantity", (executed - F.col("reported_quantity")).alias("difference"))

@@ -155,18 +155,22 @@ def fraud_stats(detections: DataFrame, as_of, days: int = 7) -> DataFrame:
 def paginate_payments(tx: DataFrame, customer_id, status=None, page: int = 0, size: int = 20) -> DataFrame:
     """Rows ``page*size+1 .. (page+1)*size`` of a customer's payments, newest first.
 
-    The sort is a top-k of ``(page+1)*size`` rows per task followed by a merge,
-    so even a customer with a third of all payments never sorts in one task.
+    Payments are counted per day first, and only the days that the page touches are sorted, so a
+    late page of a customer with very many payments costs no more than an early one.
     """
     size = max(1, min(int(size), 100))
-    page = max(0, int(page))
+    first = max(0, int(page)) * size
     rows = tx.where(F.col(KEY) == F.lit(customer_id))
     if status is not None:
         rows = rows.where(norm_upper("status") == str(status).strip().upper())
-    order = [F.desc(TS), F.desc(ID)]
-    top = rows.orderBy(*order).limit((page + 1) * size)
-    numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    return numbered.where(F.col("position") > page * size)
+    rows = rows.withColumn("_day", F.coalesce(F.to_date(TS), F.lit("0001-01-01").cast("date")))
+    newer = Window.orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = (rows.groupBy("_day").agg(F.count(F.lit(1)).alias("_n"))
+            .withColumn("_newer", F.coalesce(F.sum("_n").over(newer), F.lit(0)))
+            .where((F.col("_newer") < first + size) & (F.col("_newer") + F.col("_n") > first)))
+    in_day = F.row_number().over(Window.partitionBy("_day").orderBy(F.desc(TS), F.desc(ID)))
+    numbered = rows.join(days, "_day").withColumn("position", (F.col("_newer") + in_day).cast("bigint"))
+    return numbered.where((F.col("position") > first) & (F.col("position") <= first + size)).drop("_day", "_n", "_newer")
 
 
 def apply_defaults(tx: DataFrame, large=10_000) -> DataFrame:

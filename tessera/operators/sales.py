@@ -369,3 +369,18 @@ def join_customer_spend(lines: DataFrame) -> DataFrame:
     """Each customer's total spend beside every location they bought from."""
     here = lines.groupBy("customer_id", norm_lower("customer_location").alias("customer_location")).agg(F.sum("total_amount").alias("_here"))
     return here.withColumn("total_spent", F.sum("_here").over(Window.partitionBy("customer_id"))).drop("_here")
+
+
+def cohort_retention(lines: DataFrame) -> DataFrame:
+    """Customers and revenue of every starting month's cohort in each month it bought again.
+
+    Takes distinct purchase lines of every status. Lines shrink to one row per customer and month
+    before anything else, so the window over a customer holds months, not purchases.
+    """
+    months = (lines.groupBy("customer_id", F.trunc("transaction_ts", "month").alias("month"))
+              .agg(F.coalesce(F.sum(AMOUNT), F.lit(0)).alias("revenue")))
+    started = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    cohorts = (started.groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+               .agg(F.count(F.lit(1)).alias("customers"), F.sum("revenue").alias("revenue")))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("cohort_size", size).withColumn("retention", F.col("customers") / F.col("cohort_size"))

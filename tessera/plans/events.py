@@ -284,3 +284,13 @@ SELECT session_id, arg_min(user_id, (event_ts, event_id)) FILTER (WHERE user_id
        arg_min(device_type, (event_ts, event_id)) FILTER (WHERE device_type IS NOT NULL) AS device_type, count(*) AS event_count
 FROM (SELECT DISTINCT ON (event_id) * FROM user_events) GROUP BY session_id HAVING count(user_id) > 0
 """
+
+
+def daily_registrations(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
+    return conform(ev.daily_registrations(read_table(spark, base, "accounts"), start, end),
+                   "registration_date date, registrations bigint")
+
+
+DAILY_REGISTRATIONS_SQL = """
+SELECT registration_date, count(*) AS registrations FROM accounts GROUP BY 1 ORDER BY 1
+"""

@@ -709,3 +709,22 @@ SELECT order_id::VARCHAR AS message_key, CASE WHEN upper(trim(status)) = 'OPEN'
         'price': price, 'filled_quantity': filled_quantity, 'event_ts': event_ts, 'user_id': user_id} AS data, event_ts AS changed_at
 FROM (SELECT DISTINCT * FROM market_orders)
 """
+
+
+def order_executions(spark: SparkSession, base: str) -> DataFrame:
+    return conform(mk.order_executions(_orders(spark, base), _trades(spark, base)),
+                   "order_id bigint, trade_count bigint, executed_quantity decimal(28,8), avg_fill_price double, "
+                   "first_fill_ts timestamp, last_fill_ts timestamp, reported_quantity decimal(18,8), difference decimal(29,8)")
+
+
+ORDER_EXECUTIONS_SQL = """
+WITH t AS (SELECT DISTINCT * FROM trades WHERE price IS NOT NULL AND quantity > 0),
+     f AS (SELECT buy_order_id AS order_id, quantity, price, trade_ts FROM t
+           UNION ALL SELECT sell_order_id, quantity, price, trade_ts FROM t WHERE sell_order_id IS DISTINCT FROM buy_order_id),
+     g AS (SELECT order_id, count(*) AS n, sum(quantity) AS q, sum(quantity::DOUBLE * price::DOUBLE) AS v,
+                  min(trade_ts) AS a, max(trade_ts) AS b FROM f GROUP BY 1),
+     o AS (SELECT order_id, coalesce(max(filled_quantity), 0) AS r FROM market_orders GROUP BY 1)
+SELECT o.order_id, coalesce(n, 0) AS trade_count, coalesce(q, 0) AS executed_quantity, v / q::DOUBLE AS avg_fill_price,
+       a AS first_fill_ts, b AS last_fill_ts, r AS reported_quantity, coalesce(q, 0) - r AS difference
+FROM o LEFT JOIN g ON g.order_id = o.order_id
+"""

@@ -634,3 +634,23 @@ JOINED_VALUES_SQL = """
 SELECT '[' || coalesce(string_agg(currency, ', ' ORDER BY encode(currency)), '') || ']' AS currencies
 FROM (SELECT DISTINCT currency FROM payments WHERE currency IS NOT NULL)
 """
+
+
+def fraud_rule_quality(spark: SparkSession, base: str) -> DataFrame:
+    return conform(fraud.fraud_rule_quality(read_table(spark, base, "fraud_detections"), _distinct(spark, base)),
+                   "level string, fraud_type string, flagged bigint, confirmed bigint, refuted bigint, precision double, "
+                   "recall double")
+
+
+FRAUD_RULE_QUALITY_SQL = """
+WITH p AS (SELECT DISTINCT transaction_id, is_fraud FROM payments),
+     f AS (SELECT DISTINCT transaction_id, upper(trim(fraud_type)) AS fraud_type, is_fraud
+           FROM fraud_detections JOIN p USING (transaction_id)),
+     r AS (SELECT 'type' AS level, fraud_type, count(*) AS flagged, count(*) FILTER (is_fraud = 1) AS confirmed,
+                  count(*) FILTER (is_fraud = 0) AS refuted FROM f GROUP BY 2
+           UNION ALL
+           SELECT 'all', 'ALL', count(*), count(*) FILTER (is_fraud = 1), count(*) FILTER (is_fraud = 0)
+           FROM (SELECT DISTINCT transaction_id, is_fraud FROM f))
+SELECT r.*, confirmed / nullif(confirmed + refuted, 0) AS precision,
+       confirmed / nullif((SELECT count(*) FROM p WHERE is_fraud = 1), 0) AS recall FROM r
+"""

@@ -501,3 +501,20 @@ CUSTOMER_SALES_STORE_SQL = """
 SELECT transaction_id, customer_id, transaction_ts, total_amount, p.status, tier
 FROM purchases p LEFT JOIN accounts a ON a.account_id = p.customer_id
 """
+
+
+def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    return conform(ops.cohort_retention(_rows(spark, base)),
+                   "cohort_month date, months_since int, customers bigint, cohort_size bigint, retention double, "
+                   "revenue decimal(25,2)")
+
+
+COHORT_RETENTION_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM purchases),
+     first AS (SELECT customer_id, date_trunc('month', min(transaction_ts))::DATE AS cohort_month FROM lines GROUP BY 1),
+     sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM first GROUP BY 1)
+SELECT cohort_month, date_diff('month', cohort_month, transaction_ts::DATE)::INT AS months_since,
+       count(DISTINCT customer_id) AS customers, any_value(cohort_size) AS cohort_size,
+       count(DISTINCT customer_id) / any_value(cohort_size) AS retention, coalesce(sum(total_amount), 0) AS revenue
+FROM lines JOIN first USING (customer_id) JOIN sizes USING (cohort_month) GROUP BY 1, 2
+"""

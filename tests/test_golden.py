@@ -282,3 +282,14 @@ def test_notices_of_one_dominant_customer(spark):
             used.add((customer, category))
     got = [tuple(r) for r in fraud.transaction_notices(tx).collect()]
     assert len(got) == len(expected) and set(got) == expected
+
+
+def test_pages_together_are_all_payments_newest_first(spark):
+    """Pages that begin, end and lie within a day, and one beyond the last payment."""
+    rng = random.Random(8)
+    rows = [(1 + (i % 7 == 0), f"t{i:03d}", T0 + dt.timedelta(hours=rng.choice([0, 1, 1, 30, 31, 90, 200])), " paid ") for i in range(130)]
+    tx = spark.createDataFrame(rows, "customer_id bigint, transaction_id string, event_ts timestamp, status string")
+    want = [r[1] for r in sorted((r for r in rows if r[0] == 1), key=lambda r: (r[2], r[1]), reverse=True)]
+    got = [(r.position, r.transaction_id) for page in range(5)
+           for r in sorted(payments.paginate_payments(tx, 1, "PAID", page, 30).collect(), key=lambda r: r.position)]
+    assert got == list(enumerate(want, 1))
