@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import norm_lower
+from tessera.llm.numbering import number_rows
 from tessera.operators.sequence import next_in_order, range_sums
+from tessera.session import ensure_checkpoint_dir
 
 SEED = 42
 AGE_SPLITS = [0.0, 25.0, 35.0, 50.0, 65.0, float("inf")]
@@ -170,10 +172,32 @@ def purchase_ratings(purchase_rows: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("float").alias("rating")))
 
 
+def _small_ids(ratings: DataFrame, column: str) -> DataFrame | None:
+    """A number ``_id`` for each id of ``column``, or none if the ids are 32-bit numbers themselves."""
+    low, high = ratings.agg(F.min(column), F.max(column)).first()
+    if low is None or (low >= -2**31 and high < 2**31):
+        return None
+    return number_rows(ratings.select(column, F.lit(0).alias("_all")).distinct(), "_all", "_id").drop("_all")
+
+
 def als_recommend(ratings: DataFrame, k: int = 10, ranks=(10, 20, 50), regs=(0.01, 0.1, 0.5), folds: int = 3):
-    """Tune ALS by k-fold RMSE, then return (top-k per customer, top-k per product, chosen parameters)."""
+    """Tune ALS by k-fold RMSE, then return (top-k per customer, top-k per product, chosen parameters).
+
+    The model takes 32-bit ids only; larger ones are numbered for it. Checkpoints let each fit drop its shuffle files
+    after two iterations; without them, those of all fits stay on disk.
+    """
+    ensure_checkpoint_dir(ratings.sparkSession)
+    numbered = {c: ids for c in ("customer_id", "product_id") if (ids := _small_ids(ratings, c)) is not None}
+    for c, ids in numbered.items():
+        ratings = ratings.join(ids, c).drop(c).withColumnRenamed("_id", c)
+
+    def named(rows: DataFrame) -> DataFrame:
+        for c, ids in numbered.items():
+            rows = rows.join(ids.select(F.col(c).alias("_name"), F.col("_id").alias(c)), c).drop(c).withColumnRenamed("_name", c)
+        return rows
+
     als = ALS(userCol="customer_id", itemCol="product_id", ratingCol="rating", maxIter=10, seed=SEED,
-              coldStartStrategy="drop")
+              coldStartStrategy="drop", checkpointInterval=2)
     grid = ParamGridBuilder().addGrid(als.regParam, list(regs)).addGrid(als.rank, list(ranks)).build()
     evaluator = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction")
     cv = CrossValidator(estimator=als, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, seed=SEED,
@@ -188,7 +212,7 @@ def als_recommend(ratings: DataFrame, k: int = 10, ranks=(10, 20, 50), regs=(0.0
     per_item = (best.recommendForAllItems(k).select("product_id", F.posexplode("recommendations").alias("pos", "r"))
                 .select("product_id", (F.col("pos") + 1).alias("rank"), F.col("r.customer_id").alias("customer_id"),
                         F.col("r.rating").alias("score")))
-    return per_user, per_item, chosen
+    return named(per_user), named(per_item), chosen
 
 
 def daily_category_features(lines: DataFrame) -> DataFrame:
