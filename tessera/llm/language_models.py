@@ -192,37 +192,43 @@ def estimate(counts: pd.DataFrame) -> LanguageModels:
     return model
 
 
-def fit_languages(docs: DataFrame, cells: int = 1 << 23, sample: int = 2000, reject: float = 0.005) -> LanguageModels | None:
+def fit_languages(docs: DataFrame, cells: int = 1 << 23, reject: float = 0.005) -> LanguageModels | None:
     """Models of all languages in ``lang``, from every ``text`` that has one; none if there is no such text.
 
-    ``cells`` bounds the size of the models. ``sample`` texts calibrate the probabilities and the limit above which a
-    text is unlike its language, set so that a share of ``reject`` of them would be over it.
+    ``cells`` bounds the size of the models. All these texts also calibrate the probabilities and the limit above which a
+    text is unlike its language, set so that a share of ``reject`` of them is over it.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     counts = count_windows(docs, cells)
     if not len(counts):
         return None
     model = estimate(counts)
+    choices = np.geomspace(0.01, 100, 81)
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [model.entropies(text) for text in batch["text"]]
-            yield pd.DataFrame({"lang": batch["lang"], "n": [n for _, n in found], "entropy": [e for e, _ in found]})
-
-    labelled = docs.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("place"))
-    last = labelled.select("place").orderBy("place").limit(sample).agg(F.max("place")).first()[0]
-    rows = (labelled.where(F.col("place") <= last).mapInPandas(measure, "lang string, n bigint, entropy array<double>")
-            .where("n > 0").limit(sample).toPandas())
-    rows = rows[rows["lang"].isin(model.langs)]
-    own, n = np.searchsorted(model.langs, rows["lang"]), rows["n"].to_numpy()
-    entropy = np.stack(rows["entropy"])
-    mine = entropy[np.arange(len(own)), own]
-    behind = (mine[:, None] - entropy) * np.sqrt(n)[:, None]
-    choices = np.geomspace(0.01, 100, 81)
-    loss = [np.logaddexp.reduce(np.minimum(behind * x, 50), axis=1).mean() for x in choices]
-    usual = np.array([np.median(mine[own == k]) if (own == k).any() else np.median(mine) for k in range(len(model.langs))])
-    model = replace(model, sharpness=float(choices[int(np.argmin(loss))]), usual=usual)
-    limit = np.quantile(model.excess(mine, n, own), 1 - reject)
+            yield pd.DataFrame({"own": np.searchsorted(model.langs, batch["lang"]), "n": [n for _, n in found], "entropy": [e for e, _ in found]})
+
+    def losses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                entropy = np.stack(batch["entropy"])
+                mine = entropy[np.arange(len(batch)), batch["own"]]
+                behind = (mine[:, None] - entropy) * np.sqrt(batch["n"].to_numpy())[:, None]
+                yield pd.DataFrame({"choice": range(len(choices)),
+                                    "loss": [np.logaddexp.reduce(np.minimum(behind * x, 50), axis=1).sum() for x in choices]})
+
+    measured = (docs.where(F.col("lang").isin(model.langs) & F.col("text").isNotNull()).select("lang", "text")
+                .mapInPandas(measure, "own int, n bigint, entropy array<double>").where("n > 0").checkpoint())
+    loss = measured.mapInPandas(losses, "choice int, loss double").groupBy("choice").agg(F.sum("loss").alias("loss"))
+    sharpness = choices[loss.orderBy("loss", "choice").first()["choice"]]
+    mine = F.col("entropy")[F.col("own")]
+    medians = dict(measured.groupBy("own").agg(F.percentile_approx(mine, 0.5, 10_000)).collect())
+    usual = np.array([medians.get(k, np.median(list(medians.values()))) for k in range(len(model.langs))])
+    model = replace(model, sharpness=float(sharpness), usual=usual)
+    excess = (mine - F.array(*map(F.lit, usual.tolist()))[F.col("own")]) * F.sqrt(F.least("n", F.lit(200)))
+    limit = measured.agg(F.percentile_approx(excess, 1 - reject, 10_000)).first()[0]
     return replace(model, limit=np.full(len(usual), limit))
 
 

@@ -83,3 +83,12 @@ def test_without_labels(spark):
     docs = spark.createDataFrame([("some text", None)], "text string, lang string")
     assert fit_languages(docs) is None
     assert identify_languages(docs, None).first().language.lang == "und"
+
+
+def test_every_text_calibrates(spark):
+    """Languages with one made-up text among thousands have the usual need of that text."""
+    single = {f"x{k}": " ".join(random.Random(k).choices("un seul texte parmi tous les autres du monde".split(), k=9)) for k in range(8)}
+    model = fit_languages(spark.createDataFrame([*made_rows(random.Random(6), 6000), *((t, lang) for lang, t in single.items())], "text string, lang string"))
+    for lang, text in single.items():
+        own = model.langs.index(lang)
+        assert model.usual[own] == pytest.approx(model.entropies(text)[0][own])
