@@ -8,7 +8,7 @@ estimators, and every random step is seeded so runs repeat.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import (BinaryClassificationEvaluator, ClusteringEvaluator,
@@ -89,11 +89,15 @@ FRAUD_FEATURES = ["amount", "txn_count_1h", "location_changes", "payment_method_
 
 
 def fraud_classifiers(features: DataFrame, model_path: str | None = None):
-    """Fit forest, logistic and boosted-tree models; return (metrics DataFrame, forest importances)."""
-    prep = [VectorAssembler(inputCols=FRAUD_FEATURES, outputCol="raw"),
-            StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True)]
+    """Fit forest, logistic and boosted-tree models; return (metrics DataFrame, forest importances).
+
+    History features are computed once for both parts, vectors once for all models, and each model scores the test part once.
+    """
+    features = features.persist()
     train, test = features.randomSplit([0.8, 0.2], seed=SEED)
-    train, test = train.cache(), test.cache()
+    prep = Pipeline(stages=[VectorAssembler(inputCols=FRAUD_FEATURES, outputCol="raw"),
+                            StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True)]).fit(train)
+    train, test = (prep.transform(part).select("features", "label").persist() for part in (train, test))
     models = {
         "random_forest": RandomForestClassifier(numTrees=100, maxDepth=10, subsamplingRate=0.8, seed=SEED),
         "logistic": LogisticRegression(regParam=0.01),
@@ -103,15 +107,17 @@ def fraud_classifiers(features: DataFrame, model_path: str | None = None):
     acc_eval = MulticlassClassificationEvaluator(metricName="accuracy")
     rows, fitted = [], {}
     for name, est in models.items():
-        model = Pipeline(stages=prep + [est]).fit(train)
-        scored = model.transform(test)
+        fitted[name] = est.fit(train)
+        scored = fitted[name].transform(test).select("label", "rawPrediction", "prediction").persist()
         rows.append((name, float(auc_eval.evaluate(scored)), float(acc_eval.evaluate(scored))))
-        fitted[name] = model
+        scored.unpersist()
+    for held in (train, test, features):
+        held.unpersist()
     order = {"random_forest": 0, "logistic": 1, "gbt": 2}
     best = sorted(rows, key=lambda r: (-r[1], order[r[0]]))[0][0]
     if model_path:
-        fitted[best].write().overwrite().save(model_path)
-    importances = dict(zip(FRAUD_FEATURES, fitted["random_forest"].stages[-1].featureImportances.toArray().tolist()))
+        PipelineModel([*prep.stages, fitted[best]]).write().overwrite().save(model_path)
+    importances = dict(zip(FRAUD_FEATURES, fitted["random_forest"].featureImportances.toArray().tolist()))
     spark = features.sparkSession
     metrics = spark.createDataFrame([(n, a, c, n == best) for n, a, c in rows],
                                     "model string, auc double, accuracy double, is_best boolean")
