@@ -224,11 +224,16 @@ def fit_languages(docs: DataFrame, cells: int = 1 << 23, reject: float = 0.005)
     loss = measured.mapInPandas(losses, "choice int, loss double").groupBy("choice").agg(F.sum("loss").alias("loss"))
     sharpness = choices[loss.orderBy("loss", "choice").first()["choice"]]
     mine = F.col("entropy")[F.col("own")]
-    medians = dict(measured.groupBy("own").agg(F.percentile_approx(mine, 0.5, 10_000)).collect())
+    # Between two values in the middle, or around the limit, the result lies between them, too.
+    halves = measured.groupBy("own").agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(mine, [0.5, 0.5 + 1e-9], 10_000).alias("middle")).collect()
+    medians = {r["own"]: np.mean(r["middle"]) for r in halves}
     usual = np.array([medians.get(k, np.median(list(medians.values()))) for k in range(len(model.langs))])
     model = replace(model, sharpness=float(sharpness), usual=usual)
     excess = (mine - F.array(*map(F.lit, usual.tolist()))[F.col("own")]) * F.sqrt(F.least("n", F.lit(200)))
-    limit = measured.agg(F.percentile_approx(excess, 1 - reject, 10_000)).first()[0]
+    total = sum(r["n"] for r in halves)
+    below, part = divmod((1 - reject) * (total - 1), 1)
+    low, high = measured.agg(F.percentile_approx(excess, [(below + 0.5) / total, min((below + 1.5) / total, 1.0)], 10_000)).first()[0]
+    limit = low + part * (high - low)
     return replace(model, limit=np.full(len(usual), limit))
 
 
