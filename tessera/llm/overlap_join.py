@@ -4,7 +4,8 @@
    sets keep at least one pair of neighbouring values within the first ``2(1-t)n + 1`` pairs of
    each: a lost value breaks two pairs, an added one breaks one. Those pairs are the document's
    keys, and a shared passage alone seldom gives a common one.
-2. Documents with a common key form a block, named for the smallest id that has the key.
+2. Documents with a common key form a block, named for the smallest id that has the key. Blocks are cut
+   where sizes differ too much for a link, and only texts that still have company are shuffled.
 3. Inside a block an inverted index maps shingles to documents. A query merges its short lists
    with a heap, probes the long ones by binary search (DivideSkip) and keeps documents that
    reach the required overlap. Pairs that are already connected are skipped.
@@ -22,13 +23,16 @@ from math import log
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.hashing import text_bytes, window_hashes, word_hashes
 from tessera.operators.graph import component_roots
 from tessera.session import ensure_checkpoint_dir
 
+#: Bits in one row of Spark's bitmap aggregate.
+BITMAP_ROW = 1 << 15
+
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
     """Sorted distinct hashes of ``size``-word shingles; a shorter text is one shingle, an empty one has none."""
@@ -131,21 +135,45 @@ def neighbour_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()).mapInArrow(scan, "key bigint, doc_id bigint")
 
 
+def similar_sizes(members: DataFrame, percent: int) -> DataFrame:
+    """``block`` and ``doc_id`` after each block is cut where no document before a size is large enough to link with it.
+
+    Each part is named for its smallest id; a part of one document is left out.
+    """
+    by_size = Window.partitionBy("block").orderBy("n_shingles")
+    leap = 100 * F.lag("n_shingles").over(by_size) < percent * F.col("n_shingles")
+    part = Window.partitionBy("block", "run")
+    return (members.withColumn("leap", leap).withColumn("run", F.count_if("leap").over(by_size))
+            .select(F.min("doc_id").over(part).alias("block"), "doc_id", F.max("doc_id").over(part).alias("last"))
+            .where("block < last").select("block", "doc_id").distinct())
+
+
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of all rows of ``docs`` whose id is in ``ids``, and of a few others.
+
+    A bitmap of about one byte an id goes to the documents, so the texts of the others need not be shuffled.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(max(BITMAP_ROW, 8 * ids.count())))
+    row, place = F.floor(bit / BITMAP_ROW), bit % BITMAP_ROW
+    bitmap = ids.groupBy(row.alias("row")).agg(F.bitmap_construct_agg(place).alias("bitmap"))
+    known = F.expr("getbit(conv(hex(substring(bitmap, cast(place div 8 as int) + 1, 1)), 16, 10)::int, cast(place % 8 as int)) = 1")
+    return (docs.select("doc_id", "text", row.alias("row"), place.alias("place")).join(F.broadcast(bitmap), "row").where(known)
+            .select("doc_id", "text"))
+
+
 def search_blocks(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) inside each (block, part, other) group of ``members``, by T-occurrence search."""
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = pa.array([shingle_set(text, size).tobytes() for text in batch.column(4).to_pylist()], pa.binary())
-            yield pa.record_batch([*batch.columns[:4], values], names=["block", "part", "other", "doc_id", "shingles"])
+    """Links (a, b) inside each (block, part, other) group of ``members``, by T-occurrence search.
 
+    Groups receive texts, which take less than half the room of their shingles.
+    """
     def search(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates(["doc_id", "shingles"])
+        group = group.drop_duplicates(["doc_id", "text"])
         ids = group["doc_id"].tolist()
-        pairs = linked_pairs([np.frombuffer(x, dtype=np.uint64) for x in group["shingles"]], percent)
+        pairs = linked_pairs([shingle_set(text, size) for text in group["text"]], percent)
         return pd.DataFrame([(ids[i], ids[j]) for i, j in pairs], columns=["a", "b"], dtype="int64")
 
-    return (members.join(docs.select("doc_id", "text"), "doc_id").select("block", "part", "other", "doc_id", "text")
-            .mapInArrow(sets, "block bigint, part int, other int, doc_id bigint, shingles binary")
+    members = members.checkpoint()
+    return (members.join(texts_of(docs, members.select("doc_id")), "doc_id").select("block", "part", "other", "doc_id", "text")
             .groupBy("block", "part", "other").applyInPandas(search, "a bigint, b bigint"))
 
 
@@ -171,7 +199,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, part_s
     keys = neighbour_keys(docs, shingle, percent).where("key is not null and doc_id is not null").repartition("key")
     blocks = keys.groupBy("key").agg(F.min("doc_id").alias("block"), F.max("doc_id").alias("last")).where("block < last")
     sizes = keyed.groupBy("doc_id").agg(F.sum("n_shingles").alias("n"))
-    members = keys.join(blocks.drop("last"), "key").select("block", "doc_id").distinct().join(sizes, "doc_id").checkpoint()
+    found = keys.join(blocks.drop("last"), "key").select("block", "doc_id").distinct()
+    members = similar_sizes(found.join(keyed.select("doc_id", "n_shingles"), "doc_id"), percent).join(sizes, "doc_id").checkpoint()
     parts = (members.groupBy("block").agg(F.ceil(F.sum("n") / part_shingles).cast("int").alias("parts")))
     dealt = (members.join(parts, "block")
              .withColumn("part", F.when(F.col("parts") > 1, F.pmod(F.xxhash64("doc_id"), "parts")).otherwise(0).cast("int")))

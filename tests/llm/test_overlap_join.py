@@ -1,6 +1,6 @@
 import random
 
-from tessera.llm.overlap_join import near_duplicates, one_of_each
+from tessera.llm.overlap_join import near_duplicates, one_of_each, similar_sizes, texts_of
 
 ASCII_SPACE = " \t\n\v\f\r"
 
@@ -66,3 +66,17 @@ def test_one_of_each_keeps_columns_and_smallest_id(spark):
         assert got.columns == docs.columns
         assert sorted(r.doc_id or 0 for r in got.collect()) == [0, 1, 3]
     assert one_of_each(docs.limit(0)).count() == 0
+
+
+def test_only_documents_with_company_of_their_size_are_searched(spark):
+    members = spark.createDataFrame([(1, 1, 100), (1, 2, 79), (1, 3, 64), (1, 4, 125), (1, 5, 10), (7, 7, 50), (7, 8, 90)],
+                                    "block bigint, doc_id bigint, n_shingles bigint")
+    assert sorted(map(tuple, similar_sizes(members, 80).collect())) == [(1, 1), (1, 4), (2, 2), (2, 3)]
+
+
+def test_texts_of_leaves_most_other_documents_out(spark):
+    docs = spark.range(20_000).selectExpr("id as doc_id", "string(id) as text")
+    ids = docs.where("doc_id % 10 = 0").select("doc_id")
+    got = {row.doc_id for row in texts_of(docs, ids).collect()}
+    assert set(range(0, 20_000, 10)) <= got and len(got) < 6_000
+    assert texts_of(docs, ids.limit(0)).count() == 0
