@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +32,10 @@ from tessera.session import ensure_checkpoint_dir
 LONGEST = 5
 #: Phrases that a task holds before it sends their counts.
 HELD_PHRASES = 1 << 17
-SLICE_BYTES = 1 << 21
+#: Hashes that a task holds before it counts and sends them.
+HELD_HASHES = 1 << 20
+#: Arrays made from a slice take dozens of times its size.
+SLICE_BYTES = 1 << 19
 #: Bits in one row of Spark's bitmap aggregate.
 BITMAP_ROW = 1 << 15
 
@@ -42,11 +46,14 @@ GAP[list(b" \t")] = True
 
 
 def slices(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
-    """The texts of each language as bytes, A to Z in lower case, cut at breaks into slices of about two megabytes."""
-    for lang, texts in batch.to_pandas().groupby("lang")["text"]:
-        ends = texts.str.len().cumsum() // SLICE_BYTES
-        for _, some in texts.groupby(ends):
-            data = text_bytes("\n".join(some), lower=True)
+    """The texts of each language as bytes, A to Z in lower case, cut at breaks into slices of about half a megabyte."""
+    langs, texts = batch["lang"], batch["text"]
+    lengths = pc.binary_length(texts).to_numpy().astype(np.int64)
+    for lang in langs.unique().to_pylist():
+        rows = np.flatnonzero(pc.equal(langs, lang).to_numpy(zero_copy_only=False))
+        ends = np.cumsum(lengths[rows]) // SLICE_BYTES
+        for some in np.split(rows, np.flatnonzero(np.diff(ends)) + 1):
+            data = text_bytes("\n".join(texts.take(pa.array(some)).to_pylist()), lower=True)
             breaks = np.flatnonzero(BREAK[data])
             after = np.searchsorted(breaks, np.arange(SLICE_BYTES, len(data), SLICE_BYTES))
             for part in np.split(data, np.unique(breaks[after[after < len(breaks)]])):
@@ -88,6 +95,13 @@ def frequent_hashes(docs: DataFrame, size: int, least: int, bits: int, parts: np
     32 bits here, which keeps the shuffle small; phrases that share one can only set a bit too many.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+
+        def counted() -> pa.RecordBatch:
+            values, counts = np.unique(np.concatenate(held), return_counts=True)
+            held.clear()
+            return pa.record_batch([values.astype(np.int64), counts], names=["phrase", "n"])
+
         for batch in batches:
             for lang, data in slices(batch):
                 words = Words(lang, data)
@@ -95,8 +109,11 @@ def frequent_hashes(docs: DataFrame, size: int, least: int, bits: int, parts: np
                 if parts is not None and len(whole):
                     known = passes(words.phrases(size - 1)[0], parts)
                     whole = whole & known[1:] & known[:-1]
-                values, counts = np.unique(hashes[whole] & np.uint64(0xFFFFFFFF), return_counts=True)
-                yield pa.record_batch([values.astype(np.int64), counts], names=["phrase", "n"])
+                held.append(hashes[whole].astype(np.uint32))
+                if sum(map(len, held)) >= HELD_HASHES:
+                    yield counted()
+        if held:
+            yield counted()
 
     frequent = docs.mapInArrow(scan, "phrase bigint, n bigint").groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     bit = F.col("phrase") % bits

@@ -69,3 +69,21 @@ def test_long_texts_are_cut_between_pieces(spark, monkeypatch):
 
 def test_no_rows(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_memory_of_slices_is_bounded():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from tessera.llm import phrase_streams
+    text = "some words of a text that is long enough " * 50
+    batch = pa.record_batch([pa.array(["en"] * 8000), pa.array([text] * 8000)], names=["lang", "text"])
+    tracemalloc.start()
+    try:
+        for lang, data in phrase_streams.slices(batch):
+            phrase_streams.Words(lang, data).phrases(2)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * batch.nbytes
