@@ -26,18 +26,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.bitmaps import frequent, hash_bitmap, hash_counts, passes
 from tessera.llm.hashing import mix, prefix_sums, span_hashes, text_bytes, window_hashes
 from tessera.session import ensure_checkpoint_dir
 
 LONGEST = 5
 #: Phrases that a task holds before it sends their counts.
 HELD_PHRASES = 1 << 17
-#: Hashes that a task holds before it counts and sends them.
-HELD_HASHES = 1 << 20
 #: Arrays made from a slice take dozens of times its size.
 SLICE_BYTES = 1 << 19
-#: Bits in one row of Spark's bitmap aggregate.
-BITMAP_ROW = 1 << 15
 
 BREAK = np.zeros(256, dtype=bool)
 BREAK[list(b".,;:!?\n\v\f\r")] = True
@@ -82,26 +79,13 @@ class Words:
         return b" ".join(self.data[a:b].tobytes() for a, b in spans).decode("utf-8", "surrogatepass")
 
 
-def passes(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
-    """Whether each hash has its bit set."""
-    bit = hashes % np.uint64(8 * len(bitmap))
-    return bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
-
-
 def frequent_hashes(docs: DataFrame, size: int, least: int, bits: int, parts: np.ndarray | None = None) -> np.ndarray:
     """A bitmap of ``bits`` bits, set for every phrase of ``size`` words that occurs ``least`` times.
 
     With the bitmap ``parts`` of phrases one word shorter, only phrases whose two parts pass are counted. Hashes have
     32 bits here, which keeps the shuffle small; phrases that share one can only set a bit too many.
     """
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-
-        def counted() -> pa.RecordBatch:
-            values, counts = np.unique(np.concatenate(held), return_counts=True)
-            held.clear()
-            return pa.record_batch([values.astype(np.int64), counts], names=["phrase", "n"])
-
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             for lang, data in slices(batch):
                 words = Words(lang, data)
@@ -109,20 +93,9 @@ def frequent_hashes(docs: DataFrame, size: int, least: int, bits: int, parts: np
                 if parts is not None and len(whole):
                     known = passes(words.phrases(size - 1)[0], parts)
                     whole = whole & known[1:] & known[:-1]
-                held.append(hashes[whole].astype(np.uint32))
-                if sum(map(len, held)) >= HELD_HASHES:
-                    yield counted()
-        if held:
-            yield counted()
-
-    frequent = docs.mapInArrow(scan, "phrase bigint, n bigint").groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    bit = F.col("phrase") % bits
-    rows = (frequent.groupBy(F.floor(bit / BITMAP_ROW).alias("row")).agg(F.bitmap_construct_agg(bit % BITMAP_ROW).alias("bitmap"))
-            .toLocalIterator())
-    bitmap = np.zeros((bits // BITMAP_ROW, BITMAP_ROW // 8), dtype=np.uint8)
-    for row in rows:
-        bitmap[row["row"]] = np.frombuffer(row["bitmap"], dtype=np.uint8)
-    return bitmap.ravel()
+                yield hashes[whole].astype(np.uint32)
+
+    return hash_bitmap(frequent(docs.mapInArrow(lambda batches: hash_counts(chosen(batches)), "hash bigint, n bigint"), least), bits)
 
 
 def phrase_counts(docs: DataFrame, least: int, bits: int) -> DataFrame:

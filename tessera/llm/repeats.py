@@ -2,8 +2,9 @@
 
 Texts are sequences of units: bytes, or hashes of words. Consecutive windows that share their
 smallest short hash (their mark) form a run, so equal windows anywhere lie in runs with equal
-marks. Only runs whose mark occurs twice are looked at, and of equal runs only the first is read:
-a passage that many documents copy arrives once. Runs with equal marks then meet in bins, where a
+marks. A first scan counts short forms of the marks alone; a bitmap of those that occur twice then keeps
+almost all other runs from being sent. Only runs whose mark occurs twice are looked at, and of equal runs
+only the first is read: a passage that many documents copy arrives once. Runs with equal marks then meet in bins, where a
 matcher finds the windows they have in common. A mark with more runs than a bin should hold, such as
 a phrase of a third of all documents, is never brought together: Spark counts the windows of its runs by hash.
 """
@@ -19,25 +20,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.bitmaps import BITMAP_ROW, frequent, hash_bitmap, hash_counts, passes
 from tessera.llm.hashing import mix, prefix_sums, sliding_min, span_hashes, text_bytes, window_hashes, word_hashes
 from tessera.session import ensure_checkpoint_dir, job_dir
 
 
 class Units(NamedTuple):
-    """How a text is taken apart: ``parts`` of its bytes that ``glue`` joins again, and their ``values``."""
+    """How a text is taken apart: ``parts`` of its bytes that ``glue`` joins again, their ``values``, and so many ``blank`` parts."""
 
     parts: Callable[[bytes], bytes | list[bytes]]
     values: Callable[[np.ndarray], np.ndarray]
     glue: bytes
+    blank: Callable[[int], bytearray | list[bytes]]
 
 
-BYTES = Units(lambda data: data, lambda data: data, b"")
-WORDS = Units(bytes.split, word_hashes, b" ")
+BYTES = Units(lambda data: data, lambda data: data, b"", bytearray)
+WORDS = Units(bytes.split, word_hashes, b" ", lambda n: [b"-"] * n)
 
 #: (values of all runs, where each run starts) -> sorted starts of repeated windows.
 Matcher = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 FIRST_ID = -(1 << 63)
+#: Bits of a hash that are counted: enough to tell apart the marks of terabytes, in a row of few bytes.
+COUNTED_BITS = (1 << 40) - 1
+#: Bits of a bitmap for each of its hashes, and for all of them: 64 MB in every task.
+HASH_BITS, MOST_BITS = 16, 1 << 29
 
 
 def window_runs(units: np.ndarray, window: int, mark: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -55,6 +62,74 @@ def window_runs(units: np.ndarray, window: int, mark: int) -> tuple[np.ndarray,
     return starts, ends, least[starts].view(np.int64), (dropped[ends] > dropped[starts]).astype(np.int64)
 
 
+def sized_bitmap(hashes: DataFrame) -> np.ndarray:
+    """A bitmap whose size follows the number of hashes up to a limit, from which on it lets more others pass."""
+    return hash_bitmap(hashes, min(max(1 << (HASH_BITS * hashes.count()).bit_length(), BITMAP_ROW), MOST_BITS))
+
+
+def repeated_marks(docs: DataFrame, units: Units, window: int, mark: int, path: str) -> np.ndarray:
+    """A bitmap of the marks that two runs have, or one run that may repeat within itself; ``path`` is a new folder for them."""
+    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                _, _, marks, loops = window_runs(units.values(text_bytes(text)), window, mark)
+                yield np.repeat(marks & COUNTED_BITS, loops + 1)
+
+    counts = docs.select("text").mapInArrow(lambda batches: hash_counts(marks(batches)), "hash bigint, n bigint")
+    frequent(counts, 2).write.parquet(path)
+    return sized_bitmap(docs.sparkSession.read.parquet(path))
+
+
+def find_runs(docs: DataFrame, units: Units, window: int, mark: int, marks: np.ndarray) -> DataFrame:
+    """The runs of all documents whose mark passes the bitmap ``marks``; ``loops`` is 1 if a run may repeat within itself."""
+    names = ["mark", "run", "n", "id", "text_hash", "first", "loops"]
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [[np.zeros(0, np.int64)] for _ in names]
+            for doc_id, text_hash, text in zip(*(c.to_pylist() for c in batch.columns)):
+                values = units.values(text_bytes(text))
+                found = window_runs(values, window, mark)
+                known = passes((found[2] & COUNTED_BITS).view(np.uint64), marks)
+                if known.any():
+                    first, last, own, loops = (x[known] for x in found)
+                    run = span_hashes(prefix_sums(values), first, last + window).view(np.int64)
+                    values = own, run, last + window - first, np.full(len(first), doc_id), np.full(len(first), text_hash), first, loops
+                    for column, value in zip(columns, values):
+                        column.append(value)
+            yield pa.record_batch([np.concatenate(c) for c in columns], names=names)
+
+    return docs.mapInArrow(scan, ", ".join(f"{name} bigint" for name in names))
+
+
+def only_runs(docs: DataFrame, runs: DataFrame, units: Units, window: int, mark: int) -> DataFrame:
+    """``id, text_hash, content``: the documents that have ``runs``, with all units outside these runs blank.
+
+    Units keep their places. Blank ones take next to no room in a shuffle, so each passage is sent about once, however
+    many documents hold it. A bitmap tells the runs; one that passes by chance keeps its units.
+    """
+    document = F.xxhash64("id", "text_hash")
+    places = sized_bitmap(runs.select(document.bitwiseXOR(F.col("first")).bitwiseAND(F.lit(COUNTED_BITS)).alias("hash")))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc_id, text_hash, text, document in zip(*(c.to_pylist() for c in batch.columns)):
+                data = text_bytes(text)
+                values = units.values(data)
+                first, last, _, _ = window_runs(values, window, mark)
+                known = passes(((first ^ document) & COUNTED_BITS).view(np.uint64), places)
+                if known.any():
+                    parts, kept = units.parts(data.tobytes()), units.blank(len(values))
+                    for a, b in zip(first[known].tolist(), (last[known] + window).tolist()):
+                        kept[a:b] = parts[a:b]
+                    rows.append((doc_id, text_hash, units.glue.join(kept) if units.glue else bytes(kept)))
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 3, (pa.int64(), pa.int64(), pa.binary()))],
+                                  names=["id", "text_hash", "content"])
+
+    return docs.select("id", "text_hash", "text", document).mapInArrow(scan, "id bigint, text_hash bigint, content binary")
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """``id`` and ``text_hash`` name a document: rows that agree in both are one document delivered again."""
     return docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(FIRST_ID)).alias("id"),
@@ -120,27 +195,14 @@ def repeated_spans(docs: DataFrame, units: Units, matcher: Matcher, window: int,
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     docs = keyed(docs)
-    names = ["mark", "low", "high", "run", "n", "id", "text_hash", "first"]
-
-    def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = [[np.zeros(0, np.int64)] for _ in names]
-            for doc_id, text_hash, text in zip(*(c.to_pylist() for c in batch.columns)):
-                values = units.values(text_bytes(text))
-                first, last, marks, loops = window_runs(values, window, mark)
-                place = mix(mix(first.astype(np.uint64)) + np.uint64(doc_id % (1 << 64)) ^ np.uint64(text_hash % (1 << 64))).view(np.int64)
-                run = span_hashes(prefix_sums(values), first, last + window).view(np.int64) if len(first) else first
-                values = (marks, place & -2, place & -2 | loops, run, last + window - first, np.full(len(first), doc_id),
-                          np.full(len(first), text_hash), first)
-                for column, value in zip(columns, values):
-                    column.append(value)
-            yield pa.record_batch([np.concatenate(c) for c in columns], names=names)
-
-    runs = docs.mapInArrow(find_runs, ", ".join(f"{name} bigint" for name in names))
-    marks = (runs.groupBy("mark").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low != high").select("mark"))
     path = job_dir(spark, "repeats", fresh=True)
-    runs.drop("low", "high").join(marks, "mark").write.parquet(path)
-    shared = spark.read.parquet(path)
+    find_runs(docs, units, window, mark, repeated_marks(docs, units, window, mark, f"{path}/marks")).write.parquet(f"{path}/found")
+    runs = spark.read.parquet(f"{path}/found")
+    name = F.xxhash64("id", "text_hash", "first")
+    marks = (runs.groupBy("mark").agg(F.min(name).alias("low"), F.max(name).alias("high"), F.max("loops").alias("loops"))
+             .where("low != high or loops = 1").select("mark"))
+    runs.drop("loops").join(marks, "mark").write.parquet(f"{path}/runs")
+    shared = spark.read.parquet(f"{path}/runs")
     total, largest = shared.groupBy("mark").count().agg(F.sum("count"), F.max("count")).first()
     bins = max(1, (total or 0) // bin_runs)
     place = F.struct("id", "text_hash", "first")
@@ -156,12 +218,12 @@ def repeated_spans(docs: DataFrame, units: Units, matcher: Matcher, window: int,
     def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text_hash, text, chosen in zip(*(c.to_pylist() for c in batch.columns)):
-                parts = units.parts(text_bytes(text).tobytes())
+            for doc_id, text_hash, content, chosen in zip(*(c.to_pylist() for c in batch.columns)):
+                parts = units.parts(content)
                 for r in chosen:
-                    content = parts[r["first"]:r["first"] + r["n"]]
+                    run = parts[r["first"]:r["first"] + r["n"]]
                     rows.append((r["mark"] % bins, r["mark"], r["run"], r["n"], doc_id, text_hash, r["first"], r["copied"],
-                                 units.glue.join(content) if units.glue else content))
+                                 units.glue.join(run) if units.glue else run))
             types = (*[pa.int64()] * 7, pa.bool_(), pa.binary())
             yield pa.record_batch([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 9, types)],
                                   names=["bin", "mark", "run", "n", "id", "text_hash", "first", "copied", "content"])
@@ -177,9 +239,12 @@ def repeated_spans(docs: DataFrame, units: Units, matcher: Matcher, window: int,
         return group.drop(columns=["bin", "content"]).assign(spans=spans)
 
     fields = "mark bigint, run bigint, n bigint, id bigint, text_hash bigint, first bigint, copied boolean"
-    matched = (docs.join(by_document(binned), ["id", "text_hash"]).mapInArrow(cut_runs, f"bin bigint, {fields}, content binary")
-               .groupBy("bin").applyInPandas(match, f"{fields}, spans array<struct<a:bigint,b:bigint>>"))
-    matched = (matched if counted is None else matched.unionByName(counted)).checkpoint()
+    binned.write.parquet(f"{path}/originals")
+    binned = spark.read.parquet(f"{path}/originals")
+    matched = (only_runs(docs, binned, units, window, mark).join(by_document(binned), ["id", "text_hash"])
+               .mapInArrow(cut_runs, f"bin bigint, {fields}, content binary").groupBy("bin").applyInPandas(match, f"{fields}, spans array<struct<a:bigint,b:bigint>>"))
+    (matched if counted is None else matched.unionByName(counted)).write.parquet(f"{path}/matched")
+    matched = spark.read.parquet(f"{path}/matched")
     shifted = lambda spans: F.transform(spans, lambda s: F.struct((F.col("first") + s["a"]).alias("a"), (F.col("first") + s["b"]).alias("b")))
     whole = F.array(F.struct(F.lit(0).cast("bigint").alias("a"), F.col("n").alias("b")))
     once = matched if keep_first else matched.where("not copied")

@@ -1,9 +1,11 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tessera.llm.block_repeats import remove_repeats
+from tessera.llm.repeats import BYTES, WORDS, find_runs, keyed, only_runs, repeated_marks
 from tessera.llm.suffix_repeats import remove_repeated_bytes
 
 
@@ -70,3 +72,31 @@ def test_bytes(spark, seed, bin_runs):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert remove_repeats(docs).count() == 0 and remove_repeated_bytes(docs).count() == 0
+
+
+def test_runs_that_occur_once_are_not_sent(spark, tmp_path):
+    rng = random.Random(5)
+    passage = " ".join(f"shared{i}" for i in range(30))
+    rows = [(i, " ".join(f"w{rng.randrange(10**9)}" for _ in range(300)) + (" " + passage if i % 10 == 0 else "")) for i in range(100)]
+    docs = keyed(spark.createDataFrame([*rows, (100, "again and " * 20)], "doc_id bigint, text string"))
+    every = find_runs(docs, WORDS, 20, 5, np.full(1 << 12, 255, dtype=np.uint8)).collect()
+    sent = find_runs(docs, WORDS, 20, 5, repeated_marks(docs, WORDS, 20, 5, str(tmp_path / "marks"))).collect()
+    seen = Counter(r.mark for r in every)
+    needed = {(r.id, r.first) for r in every if seen[r.mark] > 1 or r.loops}
+    assert needed <= {(r.id, r.first) for r in sent} and {r.id for r in sent} >= {*range(0, 101, 10)}
+    assert len(sent) < len(needed) + len(every) / 8
+
+
+@pytest.mark.parametrize("units, window, mark", [(WORDS, 20, 5), (BYTES, 50, 32)])
+def test_only_chosen_runs_keep_their_text(spark, units, window, mark):
+    rng = random.Random(6)
+    texts = {i: " ".join(f"w{rng.randrange(10**9)}" for _ in range(300)) for i in range(30)}
+    docs = keyed(spark.createDataFrame([*texts.items()], "doc_id bigint, text string"))
+    runs = find_runs(docs, units, window, mark, np.full(1 << 12, 255, dtype=np.uint8)).where("id < 10 and first > 0").orderBy("id", "first")
+    chosen = runs.dropDuplicates(["id"]).checkpoint()
+    got = {r.id: units.parts(bytes(r.content)) for r in only_runs(docs, chosen, units, window, mark).collect()}
+    for r in chosen.collect():
+        parts = units.parts(texts[r.id].encode())
+        assert len(got[r.id]) == len(parts) and got[r.id][r.first:r.first + r.n] == parts[r.first:r.first + r.n]
+    blank = units.blank(1)[0]
+    assert sum(part != blank for parts in got.values() for part in parts) < sum(len(units.parts(t.encode())) for t in texts.values()) / 8
